@@ -483,3 +483,80 @@ SELECT {q.std_type('type')} AS transaction_type, count(*)::BIGINT AS transaction
        coalesce(sum({q.money('amount')}) FILTER (WHERE {q.flag('isFraud')}), 0)::DECIMAL(38,2) AS fraud_amount
 FROM s GROUP BY 1
 """
+
+
+def incremental_file_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the landed files week by week, as they arrived, into Silver and the star.
+
+    Each weekly run loads only files not loaded before, drops rows that an
+    earlier file already delivered, keeps every stored type and account key,
+    and gives new texts and codes ids above the stored ones.  Returns the fact
+    after the last run.
+    """
+    import datetime as _dt
+
+    from txnlake.plans import incremental
+
+    landing = read_landing_parquet(spark, table_path(tables_dir, "txn_landing"))
+    state = incremental.LoadState(new_run_dir(spark, "incremental"))
+    incremental.initialize(
+        spark, state, read_table(spark, tables_dir, "txn_types"), read_table(spark, tables_dir, "account_keys")
+    )
+    span = landing.agg(F.min("landed_at").alias("lo"), F.max("landed_at").alias("hi")).first()
+    if span["lo"] is not None:
+        cutoff = span["lo"] + _dt.timedelta(days=7)
+        while cutoff < span["hi"]:
+            incremental.load_new_files(spark, landing, state, cutoff)
+            cutoff += _dt.timedelta(days=7)
+    incremental.load_new_files(spark, landing, state, None)
+    return incremental.loaded_fact(spark, state)
+
+
+def explore_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The exploration run over the landed ledger, as one long table of findings.
+
+    Sections: shape, schema, text and money summaries, missing and empty values,
+    duplicates, class balance, type distribution and the derived columns (hour
+    timestamp range, log amount summary).  Every value is text: (section, item,
+    metric, value).
+    """
+    from txnlake.operators.activity import describe_numeric
+
+    landing = _landing(spark, tables_dir)
+    typed = clean.cast_ledger_types(landing.select(*LEDGER_COLUMNS))
+    parts: list[DataFrame] = []
+
+    def add(section: str, df: DataFrame, item: str | None, metrics: list[str]) -> None:
+        item_col = F.col(item).cast("string") if item else F.lit(section)
+        parts.append(df.select(F.explode(F.array(*[
+            F.struct(F.lit(section).alias("section"), item_col.alias("item"), F.lit(m).alias("metric"),
+                     F.col(m).cast("string").alias("value"))
+            for m in metrics
+        ])).alias("r")).select("r.*"))
+
+    add("shape", profile.table_shape(landing), None, ["rows", "columns"])
+    add("schema", profile.schema_report(landing, "txn_landing"), "column_name",
+        ["position", "data_type", "non_null"])
+    add("text_summary", profile.describe_text(landing, TEXT_COLUMNS), "column_name",
+        ["count", "distinct_values", "top", "freq"])
+    money = ["amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest"]
+    add("money_summary", describe_numeric(typed, money), "column_name",
+        ["count", "mean", "std", "min", "p25", "p50", "p75", "max"])
+    add("missing_values", profile.null_counts(landing, LEDGER_COLUMNS), "column_name",
+        ["nulls_raw", "nulls_distinct"])
+    add("empty_values", profile.empty_counts(landing, LEDGER_COLUMNS), "column_name", ["empty_values"])
+    add("duplicates", profile.duplicate_audit(landing, LEDGER_COLUMNS), None,
+        ["rows", "distinct_ledger_rows", "distinct_full_rows", "ledger_duplicates", "full_duplicates"])
+    from txnlake.operators.activity import class_balance
+
+    add("class_balance", class_balance(typed, "isFraud"), "isFraud", ["rows", "share"])
+    add("type_distribution", profile.value_frequency(landing, "type"), "type", ["rows"])
+    span = typed.agg(F.min("datetime").alias("first_hour"), F.max("datetime").alias("last_hour"))
+    add("derived_hour", span, None, ["first_hour", "last_hour"])
+    logs = clean.log_amount(typed, "amount", "amount_log")
+    add("derived_log_amount", describe_numeric(logs, ["amount_log"]), "column_name",
+        ["count", "mean", "std", "min", "p50", "max"])
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -11,12 +11,12 @@ from txnlake.session import new_run_dir, read_table
 from txnlake.sources.sinks import write_parquet
 
 
-def train_and_save(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
+def train_and_save(spark: SparkSession, tables_dir: str, name: str = "fraud_model") -> tuple[str, DataFrame]:
     """Fit the fraud model on Silver's training period, save it, and return (path, test rows)."""
     silver = read_table(spark, tables_dir, "txn_silver")
     train, test = ml.labelled(silver)
     model = ml.fit_fraud_model(train)
-    path = f"{new_run_dir(spark, 'fraud_model')}/model"
+    path = f"{new_run_dir(spark, name)}/model"
     model.write().overwrite().save(path)
     return path, test
 
