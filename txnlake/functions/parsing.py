@@ -80,7 +80,12 @@ def step_to_datetime(c: Column | str, origin: _dt.datetime = ORIGIN) -> Column:
     """The origin plus ``step`` hours as TIMESTAMP_NTZ; NULL when step is not whole."""
     hours = parse_whole(c)
     safe = F.when(F.abs(hours) < F.lit(_MAX_ABS_STEP), hours)
-    return F.timestamp_add("HOUR", safe, F.lit(origin).cast("timestamp_ntz"))
+    return F.timestamp_add("HOUR", safe, ntz_literal(origin))
+
+
+def ntz_literal(value: _dt.datetime) -> Column:
+    """A zone-free timestamp literal (built from text, so no time zone shifts it)."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
 def standardize_type(c: Column | str) -> Column:

@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnlake.functions.parsing import standardize_type
+from txnlake.functions.parsing import ntz_literal, standardize_type
 from txnlake.operators.star import broadcast_if_small
 from txnlake.schemas import SUM_MONEY
 
@@ -117,7 +117,7 @@ def prior_activity(
     )
     # Seconds on the zone-free clock: the distance between two instants.
     per_instant = per_instant.withColumn(
-        "__t", F.timestamp_diff("SECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col(time))
+        "__t", F.timestamp_diff("SECOND", ntz_literal(_EPOCH), F.col(time))
     )
     w = Window.partitionBy(account).orderBy("__t").rangeBetween(-hours * 3600, -1)
     totals = per_instant.select(

@@ -22,6 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnlake.functions.parsing import ntz_literal
 from txnlake.schemas import KNOWN_TYPES
 
 # Start of the test period: rows at or after it are held out.
@@ -67,7 +68,7 @@ FROM __THIS__ WHERE {SCORABLE}
 def labelled(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(training rows before TEST_START, test rows from it on), labelled rows only."""
     rows = silver.where(F.col("is_fraud").isNotNull() & F.col("datetime").isNotNull())
-    start = F.lit(TEST_START).cast("timestamp_ntz")
+    start = ntz_literal(TEST_START)
     return rows.where(F.col("datetime") < start), rows.where(F.col("datetime") >= start)
 
 
