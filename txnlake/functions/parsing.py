@@ -18,10 +18,14 @@ from txnlake.schemas import KNOWN_TYPES, MONEY
 # Start of the ledger's hour count: step 0 is this instant, zone-free.
 ORIGIN = _dt.datetime(2025, 1, 1, 0, 0, 0)
 
-# White space around a value: ASCII blanks and every Unicode space separator,
-# which covers the no-break space.
-_BLANK = r"[\s\p{Z}]"
-_SURROUNDING_BLANKS = rf"^{_BLANK}+|{_BLANK}+$"
+# White space removed around a value: the ASCII blanks (tab, line feed, vertical
+# tab, form feed, carriage return, space) and every Unicode space, line and
+# paragraph separator, which covers the no-break space.
+BLANKS = (
+    "\t\n\u000b\f\r "
+    "\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A decimal number, plain or with an exponent: 12, -3.5, .5, 1.234568E+07.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -41,7 +45,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_blanks(c: Column | str) -> Column:
     """Remove surrounding white space, no-break spaces included."""
-    return F.regexp_replace(_col(c), _SURROUNDING_BLANKS, "")
+    return F.btrim(_col(c), F.lit(BLANKS))
 
 
 def is_decimal_text(c: Column | str) -> Column:

@@ -261,12 +261,11 @@ UNION ALL SELECT 'type_too_long', (SELECT count(*) FROM txn_silver WHERE length(
 def publish_gold_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the star built from Silver as catalog tables and report what was published."""
     silver = _silver(spark, tables_dir)
-    run = new_run_dir(spark, "gold")
-    star = read_star(spark, build_star(silver, f"{run}/star"))
+    paths = build_star(silver, new_run_dir(spark, "gold"))
     published = []
-    for name, df in (("transaction_type", star.transaction_type), ("account", star.account),
-                     ("transaction", star.transaction)):
-        publish_table(df, name, f"{run}/published/{name}")
+    for name, path in (("transaction_type", paths.transaction_type), ("account", paths.account),
+                       ("transaction", paths.transaction)):
+        publish_table(spark, name, path)
         table = spark.table(f"`{name}`")
         published.append(table.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count", F.lit(len(table.columns)).cast("int").alias("column_count")

@@ -27,6 +27,7 @@ from txnlake.operators.clean import cast_ledger_types, drop_missing, fill_unknow
 from txnlake.operators.keys import dense_codes
 from txnlake.operators.star import lookup_accounts, lookup_type, new_account_keys, unique_account_keys
 from txnlake.schemas import LEDGER_COLUMNS, REQUIRED_COLUMNS, SILVER_COLUMNS
+from txnlake.session import materialize
 from txnlake.sources.sinks import committed_versions, read_current, write_version
 
 FACT_COLUMNS = [
@@ -90,14 +91,17 @@ def load_new_files(spark: SparkSession, landing: DataFrame, state: LoadState,
 
     Returns the number of files loaded (0 when there was nothing new).
     """
-    run = next_run(spark, state)
     log = _read_runs(spark, state.path("loaded_files"))
+    run = next_run(spark, state)
     files = landing.select("source_file", "landed_at").distinct()
     if landed_until is not None:
         files = files.where(F.col("landed_at") <= F.lit(landed_until))
     if log is not None:
         files = files.join(log.select("source_file"), "source_file", "left_anti")
-    if files.isEmpty():
+    # One row per file of this run: pinned once, reused for the semi-join and the log.
+    files = materialize(files)
+    n_files = files.count()
+    if n_files == 0:
         return 0
     rows = landing.join(files.select("source_file"), "source_file", "left_semi")
 
@@ -126,7 +130,7 @@ def load_new_files(spark: SparkSession, landing: DataFrame, state: LoadState,
 
     # Commit: the run is done once its files are logged.
     _write_run(files, state.path("loaded_files"), run)
-    return files.count()
+    return n_files
 
 
 def _extend_dimensions(spark: SparkSession, state: LoadState, silver: DataFrame) -> None:
