@@ -86,7 +86,7 @@ def fit_fraud_model(train: DataFrame, seed: int = 11) -> PipelineModel:
         SQLTransformer(statement=_feature_sql()),
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         GBTClassifier(labelCol="label", featuresCol="features", weightCol="weight",
-                      maxIter=40, maxDepth=5, stepSize=0.1, seed=seed),
+                      maxIter=20, maxDepth=5, stepSize=0.1, seed=seed),
     ]
     return Pipeline(stages=stages).fit(_weighted(train))
 
