@@ -190,6 +190,7 @@ def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
         F.max("v").alias("max"),
     )
     quarts = exact_quantiles(pairs, ["column_name"], "v", [0.25, 0.5, 0.75], prefix="__q")
+    # One row per described column.
     out = stats.join(F.broadcast(quarts), "column_name", "left")
     return out.select(
         "column_name", "count", "mean", "std", "min",

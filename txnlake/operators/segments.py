@@ -70,10 +70,13 @@ def _means(assigned: DataFrame, cols: list[str]) -> dict[int, list[float]]:
 
 def stable_kmeans(points: DataFrame, cols: list[str], k: int = 5, seed: int = 7) -> DataFrame:
     """Assign every point a segment 0..k-1 such that it is nearest its segment's mean."""
-    vec = VectorAssembler(inputCols=cols, outputCol="__features").transform(points)
+    vec = materialize(VectorAssembler(inputCols=cols, outputCol="__features").transform(points))
     n_distinct = points.select(*cols).distinct().limit(k).count()
     k_eff = max(1, min(k, n_distinct))
-    model = KMeans(k=k_eff, seed=seed, featuresCol="__features", predictionCol="segment").fit(vec)
+    # Let MLlib iterate to a fixed point; the Lloyd steps below then only confirm it
+    # (or finish the job when MLlib stops at its iteration limit).
+    model = KMeans(k=k_eff, seed=seed, maxIter=200, tol=0.0, featuresCol="__features",
+                   predictionCol="segment").fit(vec)
     assigned = materialize(model.transform(vec).drop("__features"))
     for _ in range(MAX_LLOYD_STEPS):
         means = _means(assigned, cols)

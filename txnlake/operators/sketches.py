@@ -56,6 +56,7 @@ def approx_distinct_per_day(
         F.approx_count_distinct("name_orig", rsd).cast("bigint").alias("senders"),
         F.approx_count_distinct("name_dest", rsd).cast("bigint").alias("receivers"),
     )
+    # Both small tables below hold at most one row per day of the span.
     small = est.where((F.col("senders") < exact_below) | (F.col("receivers") < exact_below)).select("day")
     exact = rows.join(F.broadcast(small), "day", "left_semi").groupBy("day").agg(
         F.count_distinct("name_orig").cast("bigint").alias("__s"),

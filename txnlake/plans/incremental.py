@@ -139,10 +139,10 @@ def _extend_dimensions(spark: SparkSession, state: LoadState, silver: DataFrame)
     start = -1 if top is None else int(top)
     fresh = silver.select(F.col("type").alias("transaction_type")).where(F.col("transaction_type").isNotNull()) \
         .join(types.select("transaction_type"), "transaction_type", "left_anti")
-    new_types = dense_codes(fresh, "transaction_type", "__rank", "bigint").select(
-        (F.col("__rank") + F.lit(start + 1)).cast("int").alias("type_id"), "transaction_type"
-    )
-    if not new_types.isEmpty():
+    if not fresh.isEmpty():
+        new_types = dense_codes(fresh, "transaction_type", "__rank", "bigint").select(
+            (F.col("__rank") + F.lit(start + 1)).cast("int").alias("type_id"), "transaction_type"
+        )
         write_version(types.unionByName(new_types), state.path("transaction_type"))
 
     accounts = read_current(spark, state.path("account"))
@@ -156,5 +156,6 @@ def loaded_fact(spark: SparkSession, state: LoadState) -> DataFrame:
     """The fact after every completed run (runs not yet logged are left out)."""
     log = _read_runs(spark, state.path("loaded_files"))
     fact = spark.read.parquet(state.path("transaction"))
+    # One row per completed run.
     done = log.select("run").distinct()
     return fact.join(F.broadcast(done), "run", "left_semi").select(*FACT_COLUMNS)
