@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import importlib
+import os
 import pkgutil
 
 import pytest
@@ -26,3 +27,10 @@ def _reports():
 @pytest.mark.parametrize("report, sql", _reports())
 def test_report_matches_sql(spark, sf001, report, sql):
     assert_same(report(spark, sf001), sf001, sql)
+
+
+@pytest.mark.parametrize("report, sql", _reports())
+def test_report_matches_sql_on_odd_rows(spark, data_root, report, sql):
+    # The odd folder repeats rows and keys and leaves values empty on purpose.
+    odd = os.path.join(data_root, "odd")
+    assert_same(report(spark, odd), odd, sql)
