@@ -47,3 +47,26 @@ SELECT node AS account_code, component, count(*) OVER (PARTITION BY component)::
 def segment_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five behaviour segments of sending accounts (stable k-means partition)."""
     return segments.segment_senders(_silver(spark, tables_dir), 5)
+
+
+def mule_ring_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per mule ring: accounts, fraudulent transactions, money moved, first and last fraud."""
+    silver = _silver(spark, tables_dir)
+    return graph.ring_summary(silver, graph.mule_rings(silver))
+
+
+MULE_RING_SUMMARY_SQL = """
+WITH RECURSIVE e AS (
+  SELECT name_orig AS a, name_dest AS b FROM txn_silver
+  WHERE is_fraud AND name_orig IS NOT NULL AND name_dest IS NOT NULL
+  UNION SELECT name_dest, name_orig FROM txn_silver
+  WHERE is_fraud AND name_orig IS NOT NULL AND name_dest IS NOT NULL),
+reach(node, comp) AS (SELECT a, a FROM e UNION SELECT e.b, reach.comp FROM reach JOIN e ON reach.node = e.a),
+c AS (SELECT node, min(comp) AS component FROM reach GROUP BY node),
+r AS (SELECT node, component, count(*) OVER (PARTITION BY component) AS component_size FROM c),
+f AS (SELECT * FROM txn_silver WHERE is_fraud AND name_orig IS NOT NULL AND name_dest IS NOT NULL)
+SELECT r.component, any_value(r.component_size)::BIGINT AS accounts, count(*)::BIGINT AS fraud_transactions,
+       coalesce(sum(f.amount), 0)::DECIMAL(38,2) AS fraud_amount, min(f.datetime) AS first_fraud,
+       max(f.datetime) AS last_fraud
+FROM f JOIN r ON r.node = f.name_orig GROUP BY r.component
+"""

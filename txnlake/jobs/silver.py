@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from txnlake.jobs import sqltext as q
 from txnlake.operators import activity, clean, fraud
+from txnlake.operators.fraud import money_sum
 from txnlake.schemas import SILVER_COLUMNS, SILVER_MONEY
 from txnlake.session import read_table
 
@@ -371,3 +372,31 @@ SELECT {q.std_type('s.type')} AS transaction_type, s.amount, s.datetime, hour(s.
        coalesce(w.prior_count, 0)::BIGINT AS prior_count, s.is_fraud
 FROM txn_silver s LEFT JOIN w ON s.name_orig = w.name_orig AND s.datetime = w.datetime
 """
+
+
+def fraud_by_account_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sending account and day with fraud: transactions, frauds, fraud money and receivers.
+
+    The daily input of an alerting rule on senders; the distinct count is planned
+    as a grouping by (sender, day, receiver) first, so a busy sender spreads out.
+    """
+    rows = _silver(spark, tables_dir).where(F.col("name_orig").isNotNull() & F.col("datetime").isNotNull())
+    fraud = F.coalesce(F.col("is_fraud"), F.lit(False))
+    out = rows.groupBy(F.col("name_orig").alias("account_code"), F.to_date("datetime").alias("day")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("transactions"),
+        F.count_if(fraud).cast("bigint").alias("frauds"),
+        money_sum("amount", fraud).alias("fraud_amount"),
+        F.count_distinct("name_dest").cast("bigint").alias("receivers"),
+    )
+    return out.where(F.col("frauds") > 0)
+
+
+FRAUD_BY_ACCOUNT_DAY_SQL = """
+SELECT * FROM (
+  SELECT name_orig AS account_code, CAST(datetime AS DATE) AS day, count(*)::BIGINT AS transactions,
+         count_if(coalesce(is_fraud, false))::BIGINT AS frauds,
+         coalesce(sum(amount) FILTER (WHERE is_fraud), 0)::DECIMAL(38,2) AS fraud_amount,
+         count(DISTINCT name_dest)::BIGINT AS receivers
+  FROM txn_silver WHERE name_orig IS NOT NULL AND datetime IS NOT NULL GROUP BY 1, 2)
+WHERE frauds > 0
+"""

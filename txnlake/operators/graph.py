@@ -76,3 +76,24 @@ def mule_rings(silver: DataFrame) -> DataFrame:
     fraud_edges = silver.where(F.coalesce(F.col("is_fraud"), F.lit(False)))
     comps = connected_components(fraud_edges, "name_orig", "name_dest")
     return comps.select(F.col("node").alias("account_code"), "component", "component_size")
+
+
+def ring_summary(silver: DataFrame, rings: DataFrame) -> DataFrame:
+    """Per mule ring: its accounts, fraudulent transactions, money moved, first and last fraud.
+
+    Every fraud edge lies inside one ring, so edges are keyed to the ring of their
+    sender; the ring table has one row per account and is joined, not broadcast.
+    """
+    fraud = silver.where(
+        F.coalesce(F.col("is_fraud"), F.lit(False)) & F.col("name_orig").isNotNull() & F.col("name_dest").isNotNull()
+    )
+    keyed = fraud.join(
+        rings.select(F.col("account_code").alias("name_orig"), "component", "component_size"), "name_orig"
+    )
+    return keyed.groupBy("component").agg(
+        F.first("component_size").alias("accounts"),
+        F.count(F.lit(1)).cast("bigint").alias("fraud_transactions"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias("fraud_amount"),
+        F.min("datetime").alias("first_fraud"),
+        F.max("datetime").alias("last_fraud"),
+    )
