@@ -64,3 +64,19 @@ def test_windows_close_only_once_and_all_are_emitted(spark, sf0001):
     assert hourly.groupBy("window_start").count().where("count > 1").count() == 0
     total = hourly.agg(F.sum("transactions")).first()[0]
     assert total == streams.stream_clean_messages(spark, sf0001).count()
+
+
+def test_clean_stream_resumes_after_a_stop(spark, sf0001, tmp_path):
+    # Half of the bus files land, the job runs and stops; the rest land and it runs again.
+    parts = str(tmp_path / "bus")
+    bus = read_table(spark, sf0001, "txn_messages").withColumn(
+        "__q", F.ntile(2).over(Window.orderBy("broker_time", "partition_id", "msg_offset")))
+    ws = flows.StreamWorkspace(new_run_dir(spark, "stream-restart"))
+    source = flows.MessageSource(parts, "*.parquet")
+    for i in (1, 2):
+        bus.where(F.col("__q") == i).drop("__q").coalesce(1).write.mode("append").parquet(parts)
+        path = flows.clean_to_silver_stream(spark, source, ws)
+        time.sleep(1.1)
+    resumed = spark.read.parquet(path).collect()
+    whole = streams.stream_clean_messages(spark, sf0001).collect()
+    assert normalize(resumed) == normalize(whole)
