@@ -20,9 +20,10 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnlake.functions.parsing import parse_whole
 from txnlake.operators.clean import cast_ledger_types, drop_missing, fill_unknown, rename_to_snake_case
 from txnlake.operators.keys import dense_codes
 from txnlake.operators.star import lookup_accounts, lookup_type, new_account_keys, unique_account_keys
@@ -68,6 +69,48 @@ def _write_run(df: DataFrame, path: str, run: int) -> None:
     )
 
 
+# Most distinct step days a run may carry and still read only the seen rows of
+# its own days; beyond it the run reads every earlier seen row.
+MAX_PRUNED_DAYS = 10_000
+# Tasks that write one day of seen rows in one run (bounds files per day).
+SEEN_WRITERS_PER_DAY = 4
+
+
+def _step_day() -> Column:
+    """Day number of a row's step (hours // 24); -1 for steps that are not whole numbers.
+
+    A row delivered again has the same step text, hence the same day.
+    """
+    return F.coalesce(F.floor(parse_whole("step") / F.lit(24)), F.lit(-1)).cast("bigint")
+
+
+def _seen_schema_read(spark: SparkSession, path: str) -> DataFrame:
+    schema = ", ".join(f"`{c}` string" for c in LEDGER_COLUMNS) + ", step_day bigint, run int"
+    return spark.read.schema(schema).parquet(path)
+
+
+def _write_seen(df: DataFrame, path: str, run: int) -> None:
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in LEDGER_COLUMNS]), F.lit(SEEN_WRITERS_PER_DAY))
+    (
+        df.withColumn("step_day", _step_day()).withColumn("run", F.lit(run).cast("int"))
+        .repartition("step_day", salt)
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("step_day", "run").parquet(path)
+    )
+
+
+def _seen_rows(spark: SparkSession, state: LoadState, run: int, fresh: DataFrame) -> DataFrame | None:
+    """Rows loaded by earlier runs, restricted to the step days present in ``fresh``."""
+    path = state.path("seen_rows")
+    if not _exists(spark, path):
+        return None
+    seen = _seen_schema_read(spark, path).where(F.col("run") < run)
+    days = [r[0] for r in fresh.select(_step_day()).distinct().limit(MAX_PRUNED_DAYS + 1).collect()]
+    if len(days) <= MAX_PRUNED_DAYS:
+        seen = seen.where(F.col("step_day").isin(days))
+    return seen
+
+
 def initialize(spark: SparkSession, state: LoadState, stored_types: DataFrame,
                stored_accounts: DataFrame) -> None:
     """Seed the versioned dimensions with the stored ones (only on the first run)."""
@@ -105,17 +148,19 @@ def load_new_files(spark: SparkSession, landing: DataFrame, state: LoadState,
         return 0
     rows = landing.join(files.select("source_file"), "source_file", "left_semi")
 
-    # Complete, distinct ledger texts that no earlier run loaded.
+    # Complete, distinct ledger texts that no earlier run loaded.  A row delivered
+    # again carries the same step, so only earlier rows of the same steps are read.
     fresh = drop_missing(rows, REQUIRED_COLUMNS).select(*LEDGER_COLUMNS).distinct()
-    seen = _read_runs(spark, state.path("seen_rows"), before=run)
+    seen = _seen_rows(spark, state, run, fresh)
     if seen is not None:
         cond = None
         for c in LEDGER_COLUMNS:
             eq = fresh[c].eqNullSafe(seen[c])
             cond = eq if cond is None else cond & eq
         fresh = fresh.join(seen.select(*LEDGER_COLUMNS), cond, "left_anti")
-    _write_run(fresh, state.path("seen_rows"), run)
-    new_rows = _read_runs(spark, state.path("seen_rows")).where(F.col("run") == run).drop("run")
+    _write_seen(fresh, state.path("seen_rows"), run)
+    new_rows = _seen_schema_read(spark, state.path("seen_rows")).where(F.col("run") == run) \
+        .select(*LEDGER_COLUMNS)
 
     silver = rename_to_snake_case(cast_ledger_types(fill_unknown(new_rows))).select(*SILVER_COLUMNS)
     _write_run(silver, state.path("silver"), run)
