@@ -99,13 +99,16 @@ def _write_seen(df: DataFrame, path: str, run: int) -> None:
     )
 
 
-def _seen_rows(spark: SparkSession, state: LoadState, run: int, fresh: DataFrame) -> DataFrame | None:
-    """Rows loaded by earlier runs, restricted to the step days present in ``fresh``."""
+def _seen_rows(spark: SparkSession, state: LoadState, run: int, steps: DataFrame) -> DataFrame | None:
+    """Rows loaded by earlier runs, restricted to the step days present in ``steps``.
+
+    ``steps`` only needs the step column, so finding the days reads one column.
+    """
     path = state.path("seen_rows")
     if not _exists(spark, path):
         return None
     seen = _seen_schema_read(spark, path).where(F.col("run") < run)
-    days = [r[0] for r in fresh.select(_step_day()).distinct().limit(MAX_PRUNED_DAYS + 1).collect()]
+    days = [r[0] for r in steps.select(_step_day()).distinct().limit(MAX_PRUNED_DAYS + 1).collect()]
     if len(days) <= MAX_PRUNED_DAYS:
         seen = seen.where(F.col("step_day").isin(days))
     return seen
@@ -151,7 +154,7 @@ def load_new_files(spark: SparkSession, landing: DataFrame, state: LoadState,
     # Complete, distinct ledger texts that no earlier run loaded.  A row delivered
     # again carries the same step, so only earlier rows of the same steps are read.
     fresh = drop_missing(rows, REQUIRED_COLUMNS).select(*LEDGER_COLUMNS).distinct()
-    seen = _seen_rows(spark, state, run, fresh)
+    seen = _seen_rows(spark, state, run, rows.select("step"))
     if seen is not None:
         cond = None
         for c in LEDGER_COLUMNS:
