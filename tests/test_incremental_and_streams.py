@@ -80,3 +80,46 @@ def test_clean_stream_resumes_after_a_stop(spark, sf0001, tmp_path):
     resumed = spark.read.parquet(path).collect()
     whole = streams.stream_clean_messages(spark, sf0001).collect()
     assert normalize(resumed) == normalize(whole)
+
+
+def _bus_in_files(spark, sf0001, folder, parts):
+    # The bus table split into files that land in broker-time order.
+    bus = read_table(spark, sf0001, "txn_messages").withColumn(
+        "__q", F.ntile(parts).over(Window.orderBy("broker_time", "partition_id", "msg_offset")))
+    for i in range(1, parts + 1):
+        bus.where(F.col("__q") == i).drop("__q").coalesce(1).write.mode("append").parquet(folder)
+        time.sleep(1.1)
+
+
+def test_first_deliveries_do_not_depend_on_batch_sizes(spark, sf0001, tmp_path):
+    folder = str(tmp_path / "bus")
+    _bus_in_files(spark, sf0001, folder, 3)
+    ws = flows.StreamWorkspace(new_run_dir(spark, "dedup-test"))
+    path = flows.first_deliveries(spark, flows.MessageSource(folder, "*.parquet", 1), ws)
+    split = spark.read.parquet(path).select(*flows.MESSAGE_SCHEMA.fieldNames()).collect()
+    whole = streams.stream_dedup_messages(spark, sf0001).collect()
+    assert normalize(split) == normalize(whole)
+
+
+def test_star_append_keeps_stored_keys_across_batches(spark, sf0001, tmp_path):
+    folder = str(tmp_path / "bus")
+    _bus_in_files(spark, sf0001, folder, 3)
+    ws = flows.StreamWorkspace(new_run_dir(spark, "star-test"))
+    silver = flows.clean_to_silver_stream(spark, flows.MessageSource(folder, "*.parquet", 1), ws)
+    stored_accounts = read_table(spark, sf0001, "account_keys")
+    _, accounts_base, facts = flows.append_to_star(
+        spark, silver, ws, read_table(spark, sf0001, "txn_types"), stored_accounts)
+    rows = spark.read.parquet(facts).collect()
+    assert len(rows) == spark.read.parquet(silver).count()
+    stored = {r.account_code: r.account_id for r in stored_accounts.where("account_code IS NOT NULL")
+              .groupBy("account_code").agg(F.min("account_id").alias("account_id")).collect()}
+    top = max(r.account_id for r in stored_accounts.collect())
+    keys = {}
+    for r in rows:
+        for code, key in ((r.name_orig, r.orig_account_id), (r.name_dest, r.dest_account_id)):
+            assert keys.setdefault(code, key) == key
+            if code in stored:
+                assert key == stored[code]
+            else:
+                assert key > top
+    assert len(set(keys.values())) == len(keys)
