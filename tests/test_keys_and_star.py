@@ -76,3 +76,12 @@ def test_upsert_keeps_stored_keys_and_numbers_new_codes(spark):
     assert got == [("", 41, False), ("C1", 7, False), ("C3", 42, True), ("C9", 43, True), ("M1", 40, False)]
     again = star.upsert_accounts(s, merged.select("account_code", "account_id"))
     assert again.where("is_new").count() == 0
+
+
+def test_row_index_splits_a_mass_of_identical_rows(spark):
+    # A third of the rows are one repeated value: they must not land in one task.
+    df = spark.range(0, 30000).select(F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).alias("v"))
+    out = with_row_index(df.repartition(8), ["v"], "k")
+    sizes = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 10000
+    assert out.agg(F.count_distinct("k")).first()[0] == 30000

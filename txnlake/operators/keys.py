@@ -22,6 +22,7 @@ _PART = "__part"
 _MONO = "__mono"
 _COUNT = "__count"
 _START = "__start"
+_TIE = "__tie"
 
 
 def _asc(c: Column | str) -> Column:
@@ -38,7 +39,11 @@ def with_row_index(
     in every order column take consecutive positions in either order, so the
     output is the same for any partitioning or file order of the input.
     """
-    ordered = materialize(df.orderBy(*[_asc(c) for c in order]))
+    # Rows equal in every order column may take their keys in any order, so a
+    # unique tie-breaker is appended: it lets the range partitioner split even a
+    # huge run of identical rows across tasks.
+    ties = df.withColumn(_TIE, F.monotonically_increasing_id())
+    ordered = materialize(ties.orderBy(*[_asc(c) for c in order], F.col(_TIE))).drop(_TIE)
     tagged = ordered.withColumns(
         {_PART: F.spark_partition_id(), _MONO: F.monotonically_increasing_id()}
     )
