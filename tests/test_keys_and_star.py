@@ -80,8 +80,13 @@ def test_upsert_keeps_stored_keys_and_numbers_new_codes(spark):
 
 def test_row_index_splits_a_mass_of_identical_rows(spark):
     # A third of the rows are one repeated value: they must not land in one task.
-    df = spark.range(0, 30000).select(F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).alias("v"))
-    out = with_row_index(df.repartition(8), ["v"], "k")
-    sizes = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(sizes) < 10000
-    assert out.agg(F.count_distinct("k")).first()[0] == 30000
+    # Adaptive execution would merge these small partitions; keep them apart to see the split.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = spark.range(0, 30000).select(F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).alias("v"))
+        out = with_row_index(df.repartition(8), ["v"], "k")
+        sizes = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+        assert max(sizes) < 10000
+        assert out.agg(F.count_distinct("k")).first()[0] == 30000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
