@@ -11,13 +11,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnlake.functions.parsing import step_to_datetime
+from txnlake.functions.parsing import is_known_type, standardize_type, step_to_datetime
 from txnlake.jobs import sqltext as q
 from txnlake.operators import clean, landing_audit, profile, quality
 from txnlake.operators.fraud import fraud_by_type as _fraud_by_type
 from txnlake.plans.cleaning import clean_to_silver as _clean_to_silver
 from txnlake.plans.modelling import build_star, read_star
-from txnlake.schemas import LEDGER_COLUMNS, REQUIRED_COLUMNS, TEXT_COLUMNS
+from txnlake.schemas import LEDGER_COLUMNS, RENAMES, REQUIRED_COLUMNS, TEXT_COLUMNS
 from txnlake.session import new_run_dir, read_table, table_path
 from txnlake.sources.landing import read_landing_parquet
 from txnlake.sources.sinks import write_parquet
@@ -192,8 +192,6 @@ def cast_bronze_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _typed_select(rename: bool = False) -> str:
-    from txnlake.schemas import RENAMES
-
     out = []
     for c in LEDGER_COLUMNS[1:]:
         name = RENAMES.get(c, c) if rename else c
@@ -216,8 +214,6 @@ def rename_to_snake_case(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _renamed_select() -> str:
-    from txnlake.schemas import RENAMES
-
     cols = LEDGER_COLUMNS + ["source_file", "landed_at"]
     return ", ".join(f"{c} AS {RENAMES.get(c, c)}" for c in cols)
 
@@ -249,8 +245,6 @@ SELECT (SELECT count(*) FROM txn_landing)::BIGINT AS rows_in,
 
 def standardize_type_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each raw type spelling, its standard name, whether that is a known type, and its rows."""
-    from txnlake.functions.parsing import is_known_type, standardize_type
-
     freq = profile.value_frequency(_landing(spark, tables_dir), "type")
     return freq.select(
         F.col("type").alias("raw_type"),
