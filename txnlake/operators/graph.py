@@ -21,29 +21,38 @@ def _normalized(edges: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def _with_smallest(pairs: DataFrame) -> DataFrame:
+    """Add ``m``, the smallest ``v`` of each ``u``.
+
+    The minima are computed first and joined as a table of their own, so that Spark can
+    split the pairs of a hub node over several tasks.
+    """
+    return pairs.join(materialize(pairs.groupBy("u").agg(F.min("v").alias("m"))), "u")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     # Every node u links its larger neighbours to the smallest node of u's neighbourhood.
-    sym = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    mins = sym.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
-    out = sym.join(mins, "a").where(F.col("b") > F.col("a")).select(
-        F.col("b").alias("a"), F.col("m").alias("b")
+    both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
+        edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
     )
-    return _normalized(out)
+    larger = _with_smallest(both).where("v > u")
+    return _normalized(larger.select(F.col("v").alias("a"), F.least("u", "m").alias("b")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     # Every node u links itself and its smaller neighbours to the smallest of them.
-    down = edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
-    mins = down.groupBy("u").agg(F.min("v").alias("m"))
-    linked = down.join(mins, "u")
-    out = linked.select(F.col("v").alias("a"), F.col("m").alias("b")).unionByName(
-        mins.select(F.col("u").alias("a"), F.col("m").alias("b"))
+    linked = _with_smallest(edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
+    return _normalized(
+        linked.select(F.explode(F.array("u", "v")).alias("a"), F.col("m").alias("b"))
     )
-    return _normalized(out)
 
 
-def _same(x: DataFrame, y: DataFrame) -> bool:
-    return x.exceptAll(y).isEmpty() and y.exceptAll(x).isEmpty()
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node is either a smallest one or linked to just one, which itself is smallest."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("n"), F.lit(1).alias("top"), F.lit(0).alias("low")),
+                                          F.struct(F.col("b").alias("n"), F.lit(0).alias("top"), F.lit(1).alias("low")))).alias("e"))
+    roles = ends.groupBy("e.n").agg(F.max("e.top").alias("top"), F.sum("e.low").alias("low"))
+    return roles.where(F.col("top") + F.col("low") > 1).isEmpty()
 
 
 def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
@@ -57,11 +66,8 @@ def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     )
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     current = materialize(_normalized(pairs))
-    while True:
-        nxt = materialize(_small_star(_large_star(current)))
-        if _same(current, nxt):
-            break
-        current = nxt
+    while not _all_stars(current):
+        current = materialize(_small_star(materialize(_large_star(current))))
     # Converged: every component is a star around its smallest node.
     leader = current.select(F.col("b").alias("node"), F.col("a").alias("component"))
     labelled = nodes.join(leader, "node", "left").select(
