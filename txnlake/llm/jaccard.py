@@ -27,6 +27,10 @@ from txnlake.operators.graph import connected_components
 
 #: Members of a block, which one task compares.
 BLOCK = 1024
+#: Bits of a signature at most, and the level below which sets are compared one by one.
+BITS, TILE = 1 << 15, 5
+#: Entries of the table that tells candidates from most other sets.
+_COARSE = 1 << 20
 
 
 def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
@@ -91,32 +95,39 @@ class Segments:
 
 
 class SignatureTree:
-    """Bitmaps, sizes and surplus of sets, combined two by two up to a root."""
-
-    def __init__(self, sets: list[np.ndarray], bits: int):
-        maps = np.zeros((len(sets), bits // 8), np.uint8)
-        for i, rows in enumerate(sets):
-            own = np.zeros(bits, bool)
-            own[rows & np.uint64(bits - 1)] = True
-            maps[i] = np.packbits(own)
-        maps = maps.view(np.uint64)
+    """Bitmaps, sizes and surplus of sets, combined two by two up to a root.
+
+    Only elements that several of the sets have get a bit.  With more of them than BITS,
+    some share one; ``surplus`` then says how many more than bits two sets may have in common.
+    """
+
+    def __init__(self, sets: list[np.ndarray]):
         sizes = np.array([len(s) for s in sets], np.int64)
-        # Elements that share a bit with another one of their set: so many more than bits may be common.
-        surplus = sizes - np.bitwise_count(maps).sum(1)
+        _, code, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        place = np.where(uses > 1, np.cumsum(uses > 1) - 1, -1)[code]
+        self.exact = place.max(initial=-1) < BITS
+        width = min(int(place.max(initial=-1)) // 64 + 1, BITS // 64) or 1
+        maps, surplus = np.zeros((len(sets), width), np.uint64), np.zeros(len(sets), np.int64)
+        for i, own in enumerate(np.split(place, np.cumsum(sizes)[:-1])):
+            own = own[own >= 0]
+            bits = np.zeros(width * 64, bool)
+            bits[own % BITS] = True
+            maps[i] = np.packbits(bits).view(np.uint64)
+            surplus[i] = len(own) - np.count_nonzero(bits)
         self.levels = [(maps, sizes, sizes, surplus)]
         while len(maps) > 1:
             pairs = np.arange(0, len(maps), 2)
+            _, low, high, over = self.levels[-1]
             maps = np.bitwise_or.reduceat(maps, pairs)
-            low, high, over = self.levels[-1][1:]
             self.levels.append((maps, np.minimum.reduceat(low, pairs), np.maximum.reduceat(high, pairs), np.maximum.reduceat(over, pairs)))
 
-    def may_link(self, level: int, i: int, other: SignatureTree, other_level: int, j: int, percent: int) -> bool:
-        maps, low, high, surplus = (x[i] for x in self.levels[level])
-        maps2, low2, high2, surplus2 = (x[j] for x in other.levels[other_level])
-        if 100 * high < percent * low2 or 100 * high2 < percent * low:
-            return False
-        common = int(np.bitwise_count(maps & maps2).sum()) + min(surplus, surplus2)
-        return (100 + percent) * common >= percent * (low + low2)
+    def possible(self, level: int, a: slice, b: slice, percent: int) -> np.ndarray:
+        """Which nodes of ``a`` and ``b`` may have members that are alike; at level 0 of an exact tree, which are."""
+        maps, low, high, surplus = self.levels[level]
+        common = np.bitwise_count(maps[a, None] & maps[None, b]).sum(-1, dtype=np.int64)
+        common += np.minimum(surplus[a, None], surplus[None, b])
+        sized = (100 * high[a, None] >= percent * low[None, b]) & (100 * high[None, b] >= percent * low[a, None])
+        return sized & ((100 + percent) * common >= percent * (low[a, None] + low[None, b]))
 
 
 def link(sets: list[np.ndarray], percent: int, labels: np.ndarray | None = None) -> np.ndarray:
@@ -125,27 +136,29 @@ def link(sets: list[np.ndarray], percent: int, labels: np.ndarray | None = None)
     Sets with equal ``labels`` at the start count as linked.
     """
     labels = np.arange(len(sets)) if labels is None else np.unique(labels, return_inverse=True)[1]
+    if len(sets) < 2:
+        return labels
     order = sorted(range(len(sets)), key=lambda i: (len(sets[i]), int(sets[i][0]) if len(sets[i]) else 0))
     own = labels[order].copy()
     ranked = [sets[i] for i in order]
-    largest = max(map(len, ranked), default=1)
-    tree = SignatureTree(ranked, min(max(256, 1 << (4 * largest).bit_length()), 1 << 16)) if len(sets) > 1 else None
-    todo = [(len(tree.levels) - 1, 0, 0)] if tree else []
+    tree = SignatureTree(ranked)
+    todo = [(len(tree.levels) - 1, 0, 0)]
     while todo:
         level, i, j = todo.pop()
-        a, b = own[i << level : (i + 1) << level], own[j << level : (j + 1) << level]
-        if (a == a[0]).all() and (b == a[0]).all():
+        a, b = (slice(x << level, (x + 1) << level) for x in (i, j))
+        if (own[a] == own[a][0]).all() and (own[b] == own[a][0]).all():
             continue
-        if i != j and not tree.may_link(level, i, tree, level, j, percent):
+        if level > TILE:
+            if i == j or tree.possible(level, slice(i, i + 1), slice(j, j + 1), percent)[0, 0]:
+                width = len(tree.levels[level - 1][1])
+                below = [(x, y) for x in (2 * i, 2 * i + 1) for y in (2 * j, 2 * j + 1) if x < width and y < width]
+                todo += [(level - 1, x, y) for x, y in below if x <= y][::-1]
             continue
-        if level:
-            width = len(tree.levels[level - 1][1])
-            below = [(x, y) for x in (2 * i, 2 * i + 1) for y in (2 * j, 2 * j + 1) if x < width and y < width]
-            todo += [(level - 1, x, y) for x, y in below if i != j or x <= y][::-1]
-        elif i != j:
-            common = len(np.intersect1d(ranked[i], ranked[j], assume_unique=True))
-            if 100 * common >= percent * (len(ranked[i]) + len(ranked[j]) - common):
-                own[own == own[j]] = own[i]
+        for x, y in np.argwhere(tree.possible(0, a, b, percent)) + (a.start, b.start):
+            if x < y and own[x] != own[y]:
+                common = 0 if tree.exact else len(np.intersect1d(ranked[x], ranked[y], assume_unique=True))
+                if tree.exact or (100 + percent) * common >= percent * (len(ranked[x]) + len(ranked[y])):
+                    own[own == own[y]] = own[x]
     out = np.empty(len(sets), np.int64)
     out[order] = own
     return out
@@ -247,23 +260,20 @@ def alike_groups(
         shared.select("node", first.alias("first")).where("node <> first").distinct(), "candidates"
     )
     groups = stored(connected_components(edges, "node", "first").select("node", F.col("component").alias("grp")), "groups")
-    # The sets of the candidates are made again from one text of each.
-    chosen = stored(
-        rows.join(groups, "node").groupBy("node", "grp").agg(F.min("id").alias("id")).where("id is not null"), "chosen"
-    )
-
-    def sets_of(ids: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
-        sets = shingle_sets(texts, n)
-        values = [s.view(np.int64) for s in sets]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(map(set_key, sets), pa.int64()), pa.array(values, pa.list_(pa.int64()))], ["node", "rows"]
-        )
-
-    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).join(
-        chosen.select("id").distinct(), "id", "left_semi"
-    )
-    sets = map_texts(texts, sets_of, "node bigint, rows array<bigint>", "id").dropDuplicates(["node"])
-    linked = _linked_nodes(stored(sets.join(chosen.select("node", "grp"), "node"), "sets"), percent)
+    # The candidates' sets are made again where the texts are.  A coarse table of their keys, of a fixed
+    # size, spares most other texts the way to the join that decides.
+    coarse = np.zeros(_COARSE, bool)
+    coarse[groups.select(F.pmod("node", F.lit(_COARSE)).alias("k")).distinct().toPandas()["k"].to_numpy(np.int64)] = True
+
+    def sets_of(_: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
+        sets = {set_key(s): s for s in shingle_sets(texts, n)}
+        near = [k for k in sets if coarse[k % _COARSE]]
+        values = pa.array([sets[k].view(np.int64) for k in near], pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([pa.array(near, pa.int64()), values], ["node", "rows"])
+
+    sets = map_texts(docs, sets_of, "node bigint, rows array<bigint>", id_col, text_col, rows=1024)
+    sets = sets.join(groups, "node").dropDuplicates(["node"])
+    linked = _linked_nodes(stored(sets, "sets"), percent)
     firsts = rows.where("size > 0").groupBy("node").agg(F.min("id").alias("first_id"))
     known = firsts.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = known.groupBy("component").agg(F.min("first_id").alias("component_id"))
