@@ -35,7 +35,8 @@ class Calibration:
     @staticmethod
     def fit(x: np.ndarray, y: np.ndarray, ridge: float = 1e-4, steps: int = 50) -> Calibration:
         """Newton's method on the ridge-regularised log-likelihood; without both classes, their share."""
-        x = np.asarray(x, float).reshape(len(y), -1)
+        x = np.asarray(x, float)
+        x = x[:, None] if x.ndim == 1 else x
         if not len(y) or y.min() == y.max():
             share = (y.sum() + 0.5) / (len(y) + 1)
             return Calibration((0.0,) * x.shape[1], math.log(share / (1 - share)))
