@@ -19,8 +19,8 @@ def raw(spark, rows):
 
 
 def row(**kw):
-    base = dict(step="1", type="PAYMENT", amount="9839.64", nameOrig="C123", oldbalanceOrg="170136.0",
-                newbalanceOrig="160296.36", nameDest="M197", oldbalanceDest="0.0", newbalanceDest="0.0",
+    base = dict(step="1", type="PAYMENT", amount="12.5", nameOrig="C77", oldbalanceOrg="100.0",
+                newbalanceOrig="87.5", nameDest="M42", oldbalanceDest="0.0", newbalanceDest="0.0",
                 isFraud="0", isFlaggedFraud="0")
     base.update(kw)
     return tuple(base[c] for c in LEDGER_COLUMNS)

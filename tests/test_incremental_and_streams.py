@@ -95,8 +95,8 @@ def test_first_deliveries_do_not_depend_on_batch_sizes(spark, sf0001, tmp_path):
     folder = str(tmp_path / "bus")
     _bus_in_files(spark, sf0001, folder, 3)
     ws = flows.StreamWorkspace(new_run_dir(spark, "dedup-test"))
-    path = flows.first_deliveries(spark, flows.MessageSource(folder, "*.parquet", 1), ws)
-    split = spark.read.parquet(path).select(*flows.MESSAGE_SCHEMA.fieldNames()).collect()
+    found = flows.first_deliveries(spark, flows.MessageSource(folder, "*.parquet", 1), ws)
+    split = found.select(*flows.MESSAGE_SCHEMA.fieldNames()).collect()
     whole = streams.stream_dedup_messages(spark, sf0001).collect()
     assert normalize(split) == normalize(whole)
 
@@ -123,3 +123,38 @@ def test_star_append_keeps_stored_keys_across_batches(spark, sf0001, tmp_path):
             else:
                 assert key > top
     assert len(set(keys.values())) == len(keys)
+
+
+def test_windows_duplicates_and_star_go_on_after_a_stop(spark, sf0001, tmp_path):
+    # Half of the bus lands and every job runs; the rest lands and they run again.
+    folder = str(tmp_path / "bus")
+    bus = read_table(spark, sf0001, "txn_messages").withColumn(
+        "__q", F.ntile(2).over(Window.orderBy("broker_time", "partition_id", "msg_offset")))
+    ws = flows.StreamWorkspace(new_run_dir(spark, "stream-go-on"))
+    source = flows.MessageSource(folder, "*.parquet")
+    types, accounts = read_table(spark, sf0001, "txn_types"), read_table(spark, sf0001, "account_keys")
+    keys = {}
+    for i in (1, 2):
+        bus.where(F.col("__q") == i).drop("__q").coalesce(1).write.mode("append").parquet(folder)
+        silver = flows.clean_to_silver_stream(spark, source, ws)
+        hourly = flows.windowed(spark, silver, ws, "hourly", streams._hourly, ["window_start"])
+        sessions = flows.windowed(spark, silver, ws, "sessions", streams._sessions, ["name_orig", "session_start"])
+        first = flows.first_deliveries(spark, source, ws).select(*flows.MESSAGE_SCHEMA.fieldNames())
+        _, _, facts = flows.append_to_star(spark, silver, ws, types, accounts)
+        for r in spark.read.parquet(facts).select("name_orig", "orig_account_id").collect():
+            assert keys.setdefault(r.name_orig, r.orig_account_id) == r.orig_account_id
+        time.sleep(1.1)
+    assert len(set(keys.values())) == len(keys)
+    assert spark.read.parquet(facts).count() == spark.read.parquet(silver).count()
+    assert normalize(hourly.collect()) == normalize(streams.stream_hourly_fraud_counts(spark, sf0001).collect())
+    assert normalize(sessions.collect()) == normalize(streams.stream_sender_sessions(spark, sf0001).collect())
+    assert normalize(first.collect()) == normalize(streams.stream_dedup_messages(spark, sf0001).collect())
+
+
+def test_first_load_without_complete_rows(spark, sf0001):
+    landing = read_table(spark, sf0001, "txn_landing")
+    broken = landing.limit(5).withColumns({"type": F.lit(None).cast("string"), "source_file": F.lit("broken.csv")})
+    state = incremental.LoadState(new_run_dir(spark, "empty-first"))
+    incremental.initialize(spark, state, read_table(spark, sf0001, "txn_types"), read_table(spark, sf0001, "account_keys"))
+    assert incremental.load_new_files(spark, broken, state) > 0
+    assert incremental.loaded_fact(spark, state).count() == 0

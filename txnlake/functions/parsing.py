@@ -32,11 +32,11 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # A whole number with an optional sign.
 WHOLE_PATTERN = r"^[+-]?[0-9]+$"
 # An account code: C (customer) or M (merchant) and 1 to 14 digits.
-ACCOUNT_PATTERN = r"^[CM][0-9]{1,14}$"
+ACCOUNT_PATTERN = r"^[CM][0-9]{1,14}\z"
 
-# Steps beyond this many hours cannot be added to the origin without overflowing
-# a microsecond timestamp, so they give NULL.
-_MAX_ABS_STEP = 10**9
+# Microseconds that a timestamp can hold, before and after 1970.
+_TIMESTAMP_RANGE = (-(2**63), 2**63 - 1)
+_HOUR = 3_600_000_000
 
 
 def _col(c: Column | str) -> Column:
@@ -81,10 +81,17 @@ def parse_flag(c: Column | str) -> Column:
 
 
 def step_to_datetime(c: Column | str, origin: _dt.datetime = ORIGIN) -> Column:
-    """The origin plus ``step`` hours as TIMESTAMP_NTZ; NULL when step is not whole."""
+    """The origin plus ``step`` hours as TIMESTAMP_NTZ.
+
+    NULL when step is not whole, or leads to a time that a timestamp cannot hold.
+    """
     hours = parse_whole(c)
-    safe = F.when(F.abs(hours) < F.lit(_MAX_ABS_STEP), hours)
-    return F.timestamp_add("HOUR", safe, ntz_literal(origin))
+    start = (origin - _dt.datetime(1970, 1, 1)) // _dt.timedelta(microseconds=1)
+    first, last = -((start - _TIMESTAMP_RANGE[0]) // _HOUR), (_TIMESTAMP_RANGE[1] - start) // _HOUR
+    safe = F.when(hours.between(first, last), hours)
+    # Added in two parts, because one call takes no more than 2^31 hours.
+    days = F.timestamp_add("DAY", F.floor(safe / 24).cast("int"), ntz_literal(origin))
+    return F.timestamp_add("HOUR", F.pmod(safe, F.lit(24)).cast("int"), days)
 
 
 def ntz_literal(value: _dt.datetime) -> Column:

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnlake.functions.parsing import ntz_literal, standardize_type
-from txnlake.operators.star import broadcast_if_small
 from txnlake.schemas import SUM_MONEY
 
 _EPOCH = _dt.datetime(1970, 1, 1)
@@ -40,7 +39,7 @@ def fraud_indicators(df: DataFrame, by: list[Column | str], amount: str = "amoun
 
 def fraud_by_type(fact: DataFrame, types: DataFrame) -> DataFrame:
     """Fraud indicators per standardised type over the star's fact."""
-    rows = fact.join(broadcast_if_small(types), "type_id")
+    rows = fact.join(types, "type_id")
     return fraud_indicators(rows, [standardize_type("transaction_type").alias("transaction_type")])
 
 

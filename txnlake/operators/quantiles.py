@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.operators.keys import with_row_index
-from txnlake.operators.star import broadcast_if_small
 
 
 def quantile_bounds(
@@ -43,7 +42,7 @@ def quantile_bounds(
         (F.col("__pos_q") - F.floor("__pos_q")).alias("frac"),
     )
     wanted = targets.select(F.explode(F.array("__lo_pos", "__hi_pos")).alias("__pos")).distinct()
-    picked = indexed.join(broadcast_if_small(wanted), "__pos").select("__pos", "__v")
+    picked = indexed.join(F.broadcast(wanted), "__pos").select("__pos", "__v")
     lo = picked.select(F.col("__pos").alias("__lo_pos"), F.col("__v").alias("lo"))
     hi = picked.select(F.col("__pos").alias("__hi_pos"), F.col("__v").alias("hi"))
     return (

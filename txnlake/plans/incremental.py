@@ -22,12 +22,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from txnlake.functions.parsing import parse_whole
 from txnlake.operators.clean import cast_ledger_types, drop_missing, fill_unknown, rename_to_snake_case
 from txnlake.operators.keys import dense_codes
 from txnlake.operators.star import lookup_accounts, lookup_type, new_account_keys, unique_account_keys
-from txnlake.schemas import LEDGER_COLUMNS, REQUIRED_COLUMNS, SILVER_COLUMNS
+from txnlake.schemas import LEDGER_COLUMNS, REQUIRED_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA
 from txnlake.session import materialize
 from txnlake.sources.sinks import committed_versions, read_current, write_version
 
@@ -38,6 +39,20 @@ FACT_COLUMNS = [
 ]
 
 
+_KEY_TYPES = {
+    "transaction_type": T.StringType(), "type_id": T.IntegerType(),
+    "orig_account_id": T.LongType(), "dest_account_id": T.LongType(),
+}
+FACT_SCHEMA = T.StructType([
+    T.StructField(c, _KEY_TYPES[c] if c in _KEY_TYPES else SILVER_SCHEMA[c].dataType) for c in FACT_COLUMNS
+])
+
+
+def _with_run(schema: T.StructType) -> T.StructType:
+    """``schema`` and the partition column, so that a table without rows yet can be read."""
+    return T.StructType([*schema.fields, T.StructField("run", T.IntegerType())])
+
+
 @dataclass(frozen=True)
 class LoadState:
     root: str
@@ -69,13 +84,6 @@ def _write_run(df: DataFrame, path: str, run: int) -> None:
     )
 
 
-# Most distinct step days a run may carry and still read only the seen rows of
-# its own days; beyond it the run reads every earlier seen row.
-MAX_PRUNED_DAYS = 10_000
-# Tasks that write one day of seen rows in one run (bounds files per day).
-SEEN_WRITERS_PER_DAY = 4
-
-
 def _step_day() -> Column:
     """Day number of a row's step (hours // 24); -1 for steps that are not whole numbers.
 
@@ -90,10 +98,9 @@ def _seen_schema_read(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _write_seen(df: DataFrame, path: str, run: int) -> None:
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in LEDGER_COLUMNS]), F.lit(SEEN_WRITERS_PER_DAY))
     (
         df.withColumn("step_day", _step_day()).withColumn("run", F.lit(run).cast("int"))
-        .repartition("step_day", salt)
+        .hint("rebalance", "step_day")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("step_day", "run").parquet(path)
     )
@@ -108,10 +115,9 @@ def _seen_rows(spark: SparkSession, state: LoadState, run: int, steps: DataFrame
     if not _exists(spark, path):
         return None
     seen = _seen_schema_read(spark, path).where(F.col("run") < run)
-    days = [r[0] for r in steps.select(_step_day()).distinct().limit(MAX_PRUNED_DAYS + 1).collect()]
-    if len(days) <= MAX_PRUNED_DAYS:
-        seen = seen.where(F.col("step_day").isin(days))
-    return seen
+    # The days are stored first, so that Spark knows how few they are and skips other partitions.
+    days = materialize(steps.select(_step_day().alias("step_day")).distinct())
+    return seen.join(days, "step_day", "left_semi")
 
 
 def initialize(spark: SparkSession, state: LoadState, stored_types: DataFrame,
@@ -149,7 +155,11 @@ def load_new_files(spark: SparkSession, landing: DataFrame, state: LoadState,
     n_files = files.count()
     if n_files == 0:
         return 0
-    rows = landing.join(files.select("source_file"), "source_file", "left_semi")
+    # The range of landing times lets the scan skip what earlier and later files hold.
+    first, last = files.agg(F.min("landed_at"), F.max("landed_at")).first()
+    rows = landing.where(F.col("landed_at").between(first, last) | F.col("landed_at").isNull()).join(
+        files.select("source_file"), "source_file", "left_semi"
+    )
 
     # Complete, distinct ledger texts that no earlier run loaded.  A row delivered
     # again carries the same step, so only earlier rows of the same steps are read.
@@ -167,7 +177,7 @@ def load_new_files(spark: SparkSession, landing: DataFrame, state: LoadState,
 
     silver = rename_to_snake_case(cast_ledger_types(fill_unknown(new_rows))).select(*SILVER_COLUMNS)
     _write_run(silver, state.path("silver"), run)
-    silver = spark.read.parquet(state.path("silver")).where(F.col("run") == run).drop("run")
+    silver = spark.read.schema(_with_run(SILVER_SCHEMA)).parquet(state.path("silver")).where(F.col("run") == run).drop("run")
 
     _extend_dimensions(spark, state, silver)
     types = read_current(spark, state.path("transaction_type"))
@@ -203,7 +213,7 @@ def _extend_dimensions(spark: SparkSession, state: LoadState, silver: DataFrame)
 def loaded_fact(spark: SparkSession, state: LoadState) -> DataFrame:
     """The fact after every completed run (runs not yet logged are left out)."""
     log = _read_runs(spark, state.path("loaded_files"))
-    fact = spark.read.parquet(state.path("transaction"))
+    fact = spark.read.schema(_with_run(FACT_SCHEMA)).parquet(state.path("transaction"))
     # One row per completed run.
     done = log.select("run").distinct()
     return fact.join(F.broadcast(done), "run", "left_semi").select(*FACT_COLUMNS)
