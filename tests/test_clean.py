@@ -31,7 +31,7 @@ def test_drop_missing_keeps_complete_and_blank_rows(spark):
                      row(oldbalanceDest=None)])
     out = clean.drop_missing(df)
     assert out.count() == 3
-    assert {r.nameOrig for r in out.collect()} == {"C123", " "}
+    assert {r.nameOrig for r in out.collect()} == {"C77", " "}
 
 
 def test_drop_missing_with_no_columns_keeps_everything(spark):

@@ -1,14 +1,16 @@
 """Single extreme values: none may stop a report or pass a check it breaks."""
 
 import datetime as dt
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from txnlake.functions.parsing import is_account_code, step_to_datetime
 from txnlake.operators.landing_audit import landing_file_summary
 from txnlake.operators.quality import quality_scorecard, row_rules
 from txnlake.schemas import LEDGER_COLUMNS
-from txnlake.sources.landing import read_csv_inferred
+from txnlake.sources.landing import read_csv_inferred, read_landing_csv, write_landing_csv
 from txnlake.streaming.messages import bad_json, with_fields
 
 # Made-up rows whose steps are beyond int, beyond bigint and at its minimum.
@@ -49,3 +51,19 @@ def test_inferred_csv_types(spark, tmp_path):
     (tmp_path / "rows.csv").write_text("step,amount,type\n1,2.5,PAYMENT\n2,,DEBIT\n")
     rows = read_csv_inferred(spark, str(tmp_path / "rows.csv"))
     assert [t for _, t in rows.dtypes] == ["int", "double", "string"] and rows.count() == 2
+
+
+def test_csv_keeps_every_text(spark, tmp_path):
+    # Made-up texts that CSV readers tend to change.
+    odd = [None, "", " ", " a ", "\u00a0x", "a,b", 'say "hi"', '"', "back\\slash\\", "line\nbreak", "cr\r\nlf", "NULL", "N/A", "#x", "\\"]
+    rows = [tuple([t] * len(LEDGER_COLUMNS)) + (f"f{i % 2}.csv",) for i, t in enumerate(odd)]
+    landed_ = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in LEDGER_COLUMNS) + ", source_file string")
+    write_landing_csv(landed_, str(tmp_path / "out"))
+    assert Counter(map(tuple, read_landing_csv(spark, str(tmp_path / "out")).collect())) == Counter(rows)
+
+
+@pytest.mark.parametrize("change", [str.upper, lambda h: h[5:], lambda h: h + ",more", lambda h: h.replace("type", "kind")])
+def test_csv_with_another_header_fails(spark, tmp_path, change):
+    (tmp_path / "x.csv").write_text(change(",".join(LEDGER_COLUMNS)) + "\n" + ",".join("1" * 11) + "\n")
+    with pytest.raises(Exception):
+        read_landing_csv(spark, str(tmp_path / "x.csv")).collect()

@@ -19,7 +19,7 @@ from txnlake.plans.cleaning import clean_to_silver as _clean_to_silver
 from txnlake.plans.modelling import build_star, read_star
 from txnlake.schemas import LEDGER_COLUMNS, RENAMES, REQUIRED_COLUMNS, TEXT_COLUMNS
 from txnlake.session import new_run_dir, read_table, table_path
-from txnlake.sources.landing import read_landing_parquet
+from txnlake.sources.landing import read_landing_csv, read_landing_parquet, write_landing_csv
 from txnlake.sources.sinks import write_parquet
 
 log = logging.getLogger(__name__)
@@ -554,3 +554,14 @@ def explore_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def landing_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed rows written as one CSV file per landing file and read back, every text unchanged."""
+    path = f"{new_run_dir(spark, 'landing_csv')}/files"
+    write_landing_csv(read_table(spark, tables_dir, "txn_landing"), path)
+    return read_landing_csv(spark, path)
+
+
+_LEDGER_TEXTS = ", ".join(f'"{c}"' for c in LEDGER_COLUMNS)
+LANDING_CSV_ROUNDTRIP_SQL = f"SELECT {_LEDGER_TEXTS}, source_file FROM txn_landing"

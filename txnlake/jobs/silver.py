@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnlake.functions.parsing import standardize_type
 from txnlake.jobs import sqltext as q
 from txnlake.operators import activity, clean, fraud
 from txnlake.operators.fraud import money_sum
 from txnlake.schemas import SILVER_COLUMNS, SILVER_MONEY
-from txnlake.session import read_table
+from txnlake.session import materialize, read_table
 
 SILVER_TEXT = ["type", "name_orig", "name_dest"]
 
@@ -400,3 +401,45 @@ SELECT * FROM (
   FROM txn_silver WHERE name_orig IS NOT NULL AND datetime IS NOT NULL GROUP BY 1, 2)
 WHERE frauds > 0
 """
+
+
+def account_first_fraud_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per robbed account, the hours from its first transaction to its first fraud.
+
+    A mule that cashes out what a fraudulent transfer brought it is no victim of that.
+    """
+    rows = _silver(spark, tables_dir).select("type", "name_orig", "name_dest", "is_fraud", "datetime")
+    fraud = rows.where("is_fraud").withColumn("type", standardize_type("type"))
+    mules = materialize(
+        fraud.where("type = 'TRANSFER'").groupBy(F.col("name_dest").alias("mule")).agg(F.min("datetime").alias("paid"))
+    )
+    # Without a match, or a time to compare, the fraud stays a theft.
+    thefts = fraud.where("name_orig is not null").join(
+        mules,
+        (F.col("type") == "CASH_OUT") & (F.col("name_orig") == F.col("mule")) & (F.col("paid") <= F.col("datetime")),
+        "left_anti",
+    )
+    victims = materialize(thefts.groupBy(F.col("name_orig").alias("account_code")).agg(F.min("datetime").alias("first_fraud")))
+    seen = rows.select(F.explode(F.array("name_orig", "name_dest")).alias("account_code"), "datetime")
+    first = seen.join(victims.select("account_code"), "account_code", "left_semi").groupBy("account_code").agg(
+        F.min("datetime").alias("first_seen")
+    )
+    return victims.join(first, "account_code").select(
+        "account_code", "first_seen", "first_fraud",
+        F.timestamp_diff("HOUR", "first_seen", "first_fraud").cast("bigint").alias("lead_hours"),
+    )
+
+
+_TYPE_SQL = "replace(upper(trim(type, chr(160) || chr(9) || chr(10) || chr(13) || ' ')), '-', '_')"
+ACCOUNT_FIRST_FRAUD_LEAD_TIME_SQL = f"""
+WITH f AS (SELECT *, {_TYPE_SQL} AS kind FROM txn_silver WHERE is_fraud),
+v AS (SELECT name_orig AS account_code, min(datetime) AS first_fraud FROM f
+      WHERE name_orig IS NOT NULL AND NOT (kind = 'CASH_OUT' AND EXISTS (
+          SELECT 1 FROM f t WHERE t.kind = 'TRANSFER' AND t.name_dest = f.name_orig AND t.datetime <= f.datetime))
+      GROUP BY 1),
+s AS (SELECT account_code, min(datetime) AS first_seen FROM (
+          SELECT name_orig AS account_code, datetime FROM txn_silver
+          UNION ALL SELECT name_dest, datetime FROM txn_silver) GROUP BY 1)
+SELECT account_code, first_seen, first_fraud,
+       (epoch(first_fraud - first_seen) // 3600)::BIGINT AS lead_hours FROM v JOIN s USING (account_code)
+"""

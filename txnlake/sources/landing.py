@@ -8,6 +8,7 @@ the wrong columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnlake.schemas import CSV_SCHEMA, LANDING_SCHEMA
@@ -40,22 +41,43 @@ def read_landing_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LANDING_SCHEMA).parquet(path)
 
 
+#: Stands for a quoted empty field while a file is read; no ledger text has it.
+_EMPTY = "\x01empty\x01"
+#: How landed CSV files are written and read: quotes are doubled, blanks and line breaks are kept, an
+#: empty field is NULL and a quoted empty one an empty text.
+_CSV = {
+    "header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
+def write_landing_csv(landing: DataFrame, path: str) -> None:
+    """Write the ledger texts as CSV, one file per ``source_file`` in a folder of that name."""
+    (
+        landing.select(*CSV_SCHEMA.fieldNames(), "source_file").repartition("source_file")
+        .write.options(**_CSV, emptyValue='""').partitionBy("source_file").csv(path)
+    )
+
+
 def read_landing_csv(spark: SparkSession, path: str) -> DataFrame:
     """Landed CSV files with a header, every field read as text.
 
-    ``enforceSchema=False`` makes Spark compare each file's header with the
-    declared names, so a renamed or reordered column fails the read.  Blanks
-    around values are kept and only a truly empty field is NULL.
+    Folders named ``source_file=...`` add that column.  A header that differs from the
+    declared names in any way, letter case included, fails the read.
     """
-    return (
-        spark.read.schema(CSV_SCHEMA)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("mode", "FAILFAST")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    found = spark.read.text(path)
+    header = ",".join(CSV_SCHEMA.fieldNames())
+    # Spark compares headers with the schema, but takes other letter case for equal.
+    if not found.where((F.lower("value") == header.lower()) & (F.col("value") != header)).isEmpty():
+        raise LayoutError(f"a header under {path} differs in letter case from {header}")
+    schema = CSV_SCHEMA
+    if "source_file" in found.columns:
+        schema = T.StructType([*CSV_SCHEMA.fields, T.StructField("source_file", T.StringType())])
+    # Spark reads an empty text as NULL, so a quoted empty field comes in as a mark and is put right here.
+    rows = spark.read.schema(schema).options(
+        **_CSV, emptyValue=_EMPTY, enforceSchema=False, mode="FAILFAST", multiLine=True
+    ).csv(path)
+    texts = {c: F.when(F.col(c) == _EMPTY, F.lit("")).otherwise(F.col(c)) for c in CSV_SCHEMA.fieldNames()}
+    return rows.withColumns(texts)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
