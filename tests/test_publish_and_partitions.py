@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from txnlake.jobs import star as star_jobs
 from txnlake.schemas import SILVER_SCHEMA
 from txnlake.session import new_run_dir
-from txnlake.sources.sinks import committed_versions, read_current, write_partitions, write_version
+from txnlake.sources.sinks import (
+    committed_versions,
+    publish_table,
+    read_appended,
+    read_current,
+    write_partitions,
+    write_version,
+)
 
 
 def test_published_tables_are_visible_to_other_sessions_and_replaced(spark, sf0001):
@@ -44,3 +51,20 @@ def test_versioned_table_readers_see_whole_versions(spark):
     assert write_version(two, base) == 2
     assert committed_versions(spark, base) == [1, 2]
     assert read_current(spark, base).count() == 2
+
+
+def test_appended_table_holds_the_rows_of_all_versions(spark):
+    base = new_run_dir(spark, "appended") + "/account"
+    for code, key in (("C1", 0), ("C2", 1)):
+        write_version(spark.createDataFrame([(code, key)], "account_code string, account_id bigint"), base)
+    assert sorted(map(tuple, read_appended(spark, base).collect())) == [("C1", 0), ("C2", 1)]
+
+
+def test_publishing_again_repoints_the_table(spark):
+    root = new_run_dir(spark, "published")
+    for name, rows, schema in (("a", [(1,)], "x int"), ("b", [(2,), (3,)], "x int"), ("c", [("t",)], "y string")):
+        spark.createDataFrame(rows, schema).write.parquet(f"{root}/{name}")
+        publish_table(spark, "republished", f"{root}/{name}")
+        assert sorted(map(tuple, spark.newSession().table("republished").collect())) == rows
+    spark.sql("DROP TABLE republished")
+    assert spark.read.parquet(f"{root}/a").count() == 1

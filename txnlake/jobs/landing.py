@@ -18,7 +18,7 @@ from txnlake.operators.fraud import fraud_by_type as _fraud_by_type
 from txnlake.plans.cleaning import clean_to_silver as _clean_to_silver
 from txnlake.plans.modelling import build_star, read_star
 from txnlake.schemas import LEDGER_COLUMNS, RENAMES, REQUIRED_COLUMNS, TEXT_COLUMNS
-from txnlake.session import new_run_dir, read_table, table_path
+from txnlake.session import materialize, new_run_dir, read_table, table_path
 from txnlake.sources.landing import read_landing_csv, read_landing_parquet, write_landing_csv
 from txnlake.sources.sinks import write_parquet
 
@@ -534,7 +534,10 @@ def explore_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     add("text_summary", profile.describe_text(landing, TEXT_COLUMNS), "column_name",
         ["count", "distinct_values", "top", "freq"])
     money = ["amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest"]
-    add("money_summary", describe_numeric(typed, money), "column_name",
+    # One pass describes the money columns and the derived logarithm.
+    numbers = describe_numeric(clean.log_amount(typed, "amount", "amount_log"), [*money, "amount_log"])
+    numbers = materialize(numbers)
+    add("money_summary", numbers.where("column_name <> 'amount_log'"), "column_name",
         ["count", "mean", "std", "min", "p25", "p50", "p75", "max"])
     add("missing_values", profile.null_counts(landing, LEDGER_COLUMNS), "column_name",
         ["nulls_raw", "nulls_distinct"])
@@ -547,8 +550,7 @@ def explore_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     add("type_distribution", profile.value_frequency(landing, "type"), "type", ["rows"])
     span = typed.agg(F.min("datetime").alias("first_hour"), F.max("datetime").alias("last_hour"))
     add("derived_hour", span, None, ["first_hour", "last_hour"])
-    logs = clean.log_amount(typed, "amount", "amount_log")
-    add("derived_log_amount", describe_numeric(logs, ["amount_log"]), "column_name",
+    add("derived_log_amount", numbers.where("column_name = 'amount_log'"), "column_name",
         ["count", "mean", "std", "min", "p50", "max"])
     out = parts[0]
     for p in parts[1:]:

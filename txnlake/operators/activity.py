@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnlake.functions.parsing import standardize_type
-from txnlake.operators.fraud import count_where, money_sum
+from txnlake.functions.parsing import ntz_literal, standardize_type
+from txnlake.operators.fraud import EPOCH, count_where, money_sum
 from txnlake.operators.quantiles import exact_quantiles, quantile_bounds
+from txnlake.session import materialize
 
 
 def _fraud() -> Column:
@@ -80,22 +81,24 @@ def by_hour_of_day(silver: DataFrame) -> DataFrame:
 def hourly_series(silver: DataFrame) -> DataFrame:
     """Per hour from the first to the last hour: rows, money and frauds, zeros included.
 
-    The hours are generated from the aggregated range (one row per hour of the
-    span, independent of the data volume) and left-joined to the hourly totals.
+    The hours are numbered from 1970.  Only the first and last number are read back;
+    the numbers between them are made in parallel, so one far-off timestamp gives a
+    long series but no large row.
     """
+    hour = F.date_trunc("hour", "datetime").cast("timestamp_ntz")
     rows = silver.where(F.col("datetime").isNotNull())
-    hourly = rows.groupBy(F.date_trunc("hour", "datetime").cast("timestamp_ntz").alias("hour")).agg(
+    hourly = materialize(rows.groupBy(F.timestamp_diff("HOUR", ntz_literal(EPOCH), hour).alias("id")).agg(
         F.count(F.lit(1)).cast("bigint").alias("transactions"),
         money_sum("amount").alias("total_amount"),
         count_where(F.col("is_fraud")).alias("frauds"),
-    )
-    span = hourly.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
-    hours = span.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour")
-    )
-    joined = hours.join(hourly, "hour", "left")
+    ))
+    first, last = hourly.agg(F.min("id"), F.max("id")).first()
+    hours = silver.sparkSession.range(0 if first is None else first, 0 if last is None else last + 1)
+    joined = hours.join(hourly, "id", "left")
+    # Added in two parts, because one call takes no more than 2^31 hours.
+    day = F.timestamp_add("DAY", F.floor(F.col("id") / 24).cast("int"), ntz_literal(EPOCH))
     return joined.select(
-        "hour",
+        F.timestamp_add("HOUR", F.pmod("id", F.lit(24)).cast("int"), day).alias("hour"),
         F.coalesce("transactions", F.lit(0).cast("bigint")).alias("transactions"),
         F.coalesce("total_amount", F.lit(0).cast("decimal(38,2)")).alias("total_amount"),
         F.coalesce("frauds", F.lit(0).cast("bigint")).alias("frauds"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from txnlake.functions.parsing import ntz_literal, standardize_type
 from txnlake.schemas import SUM_MONEY
 
-_EPOCH = _dt.datetime(1970, 1, 1)
+EPOCH = _dt.datetime(1970, 1, 1)
 
 
 def money_sum(c: Column | str, where: Column | None = None) -> Column:
@@ -69,23 +69,29 @@ def transfer_cashout_pairs(silver: DataFrame, within_hours: int = 24) -> DataFra
     """Every TRANSFER t and CASH_OUT c where c's sender is t's receiver, with the same
     amount, and c happens 0 to ``within_hours`` hours after t.
 
-    The equi-join is on (account, amount), which is selective; the time window is
-    a residual filter.  NULL keys never match.
+    Time is cut into periods of ``within_hours``: a cash-out in reach of a transfer
+    lies in the transfer's own period or the next one.  So the join is on (account,
+    amount, period), and an account's rows meet only those near them in time.  NULL
+    keys never match.
     """
     std = standardize_type("type")
+    hours = F.timestamp_diff("HOUR", ntz_literal(EPOCH), F.date_trunc("hour", "datetime").cast("timestamp_ntz"))
+    period = F.floor(hours / F.lit(within_hours))
     t = silver.where(std == "TRANSFER").select(
         F.col("name_orig").alias("victim"), F.col("name_dest").alias("mule"),
         F.col("amount").alias("amount"), F.col("datetime").alias("transfer_time"),
         F.col("is_fraud").alias("transfer_fraud"),
+        F.explode(F.array(period, period + 1)).alias("__period"),
     )
     c = silver.where(std == "CASH_OUT").select(
         F.col("name_orig").alias("__c_mule"), F.col("amount").alias("__c_amount"),
         F.col("name_dest").alias("cashout_dest"), F.col("datetime").alias("cashout_time"),
-        F.col("is_fraud").alias("cashout_fraud"),
+        F.col("is_fraud").alias("cashout_fraud"), period.alias("__c_period"),
     )
     cond = (
         (F.col("mule") == F.col("__c_mule"))
         & (F.col("amount") == F.col("__c_amount"))
+        & (F.col("__period") == F.col("__c_period"))
         & (F.col("cashout_time") >= F.col("transfer_time"))
         & (F.col("cashout_time") <= F.col("transfer_time") + F.expr(f"INTERVAL {within_hours} HOURS"))
     )
@@ -116,7 +122,7 @@ def prior_activity(
     )
     # Seconds on the zone-free clock: the distance between two instants.
     per_instant = per_instant.withColumn(
-        "__t", F.timestamp_diff("SECOND", ntz_literal(_EPOCH), F.col(time))
+        "__t", F.timestamp_diff("SECOND", ntz_literal(EPOCH), F.col(time))
     )
     w = Window.partitionBy(account).orderBy("__t").rangeBetween(-hours * 3600, -1)
     totals = per_instant.select(

@@ -115,20 +115,13 @@ def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def duplicate_audit(df: DataFrame, ledger_columns: Sequence[str]) -> DataFrame:
     """rows, distinct rows by ledger content and by whole row, and the repeats of each."""
     full = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
-    full_stats = full.agg(
+    ledger = full.groupBy(*ledger_columns).agg(F.sum("__n").alias("__n"), F.count(F.lit(1)).alias("__full"))
+    counts = ledger.agg(
         F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("rows"),
-        F.count(F.lit(1)).cast("bigint").alias("distinct_full_rows"),
+        F.coalesce(F.sum("__full"), F.lit(0)).cast("bigint").alias("distinct_full_rows"),
+        F.count(F.lit(1)).cast("bigint").alias("distinct_ledger_rows"),
     )
-    ledger = full.select(*ledger_columns).distinct().agg(
-        F.count(F.lit(1)).cast("bigint").alias("distinct_ledger_rows")
-    )
-    # Two one-row results side by side, combined without a join.
-    both = full_stats.unionByName(ledger, allowMissingColumns=True).agg(
-        F.max("rows").alias("rows"),
-        F.max("distinct_full_rows").alias("distinct_full_rows"),
-        F.max("distinct_ledger_rows").alias("distinct_ledger_rows"),
-    )
-    return both.select(
+    return counts.select(
         "rows", "distinct_ledger_rows", "distinct_full_rows",
         (F.col("rows") - F.col("distinct_ledger_rows")).alias("ledger_duplicates"),
         (F.col("rows") - F.col("distinct_full_rows")).alias("full_duplicates"),

@@ -9,6 +9,8 @@ table is checkpointed every step to keep the lineage short.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -18,8 +20,6 @@ from txnlake.functions.parsing import standardize_type
 from txnlake.schemas import KNOWN_TYPES
 from txnlake.session import materialize
 
-MAX_LLOYD_STEPS = 1000
-
 
 def sender_points(silver: DataFrame) -> tuple[DataFrame, list[str]]:
     """One point per sending account: log activity, log money and type shares."""
@@ -31,7 +31,9 @@ def sender_points(silver: DataFrame) -> tuple[DataFrame, list[str]]:
         F.coalesce(F.sum("amount"), F.lit(0)).cast("double").alias("__amt"),
         *[F.count_if(std == t).alias(f"__{t}") for t in KNOWN_TYPES],
     )
-    feats = {"x1": F.log1p(F.col("__n").cast("double")), "x2": F.log1p(F.col("__amt"))}
+    # Money sent may sum to less than zero; its logarithm then keeps the sign.
+    money = F.signum("__amt") * F.log1p(F.abs("__amt"))
+    feats = {"x1": F.log1p(F.col("__n").cast("double")), "x2": money}
     for t in KNOWN_TYPES:
         feats[f"share_{t.lower()}"] = F.col(f"__{t}") / F.col("__n")
     points = agg.select("account_code", *[v.alias(k) for k, v in feats.items()])
@@ -51,12 +53,21 @@ def standardize(points: DataFrame, cols: list[str]) -> DataFrame:
     return points.withColumns(scaled) if scaled else points
 
 
-def _nearest(cols: list[str], centres: list[list[float]]) -> Column:
-    dists = [
+def _distances(cols: list[str], centres: list[list[float]]) -> list[Column]:
+    """The squared distance of a point to every centre."""
+    return [
         sum(((F.col(c) - F.lit(v)) ** 2 for c, v in zip(cols, centre)), F.lit(0.0))
         for centre in centres
     ]
-    best = F.least(*dists) if len(dists) > 1 else dists[0]
+
+
+def _smallest(dists: list[Column]) -> Column:
+    return F.least(*dists) if len(dists) > 1 else dists[0]
+
+
+def _nearest(cols: list[str], centres: list[list[float]]) -> Column:
+    dists = _distances(cols, centres)
+    best = _smallest(dists)
     out = F.lit(None).cast("int")
     for j in reversed(range(len(dists))):
         out = F.when(dists[j] == best, F.lit(j)).otherwise(out)
@@ -69,7 +80,12 @@ def _means(assigned: DataFrame, cols: list[str]) -> dict[int, list[float]]:
 
 
 def stable_kmeans(points: DataFrame, cols: list[str], k: int = 5, seed: int = 7) -> DataFrame:
-    """Assign every point a segment 0..k-1 such that it is nearest its segment's mean."""
+    """Assign every point a segment 0..k-1 such that it is nearest its segment's mean.
+
+    Each step lowers the summed distance of the points to their means.  The steps end when
+    no point moves, or when points only move between means that are equally near to them
+    and the sum no longer falls; as it cannot fall for ever, they always end.
+    """
     vec = materialize(VectorAssembler(inputCols=cols, outputCol="__features").transform(points))
     n_distinct = points.select(*cols).distinct().limit(k).count()
     k_eff = max(1, min(k, n_distinct))
@@ -78,25 +94,27 @@ def stable_kmeans(points: DataFrame, cols: list[str], k: int = 5, seed: int = 7)
     model = KMeans(k=k_eff, seed=seed, maxIter=200, tol=0.0, featuresCol="__features",
                    predictionCol="segment").fit(vec)
     assigned = materialize(model.transform(vec).drop("__features"))
-    for _ in range(MAX_LLOYD_STEPS):
+    cost = math.inf
+    while True:
         means = _means(assigned, cols)
         full = len(means) == k_eff
         if not full:
             # A segment emptied out: restart it at the point farthest from its mean.
             centres = [means[j] for j in sorted(means)]
-            far = assigned.withColumn("__d", F.least(*[
-                sum(((F.col(c) - F.lit(v)) ** 2 for c, v in zip(cols, m)), F.lit(0.0)) for m in centres
-            ])).orderBy(F.col("__d").desc(), F.col("account_code")).select(*cols).first()
+            gap = _smallest(_distances(cols, centres))
+            far = assigned.orderBy(gap.desc(), F.col("account_code")).select(*cols).first()
             for j in range(k_eff):
                 if j not in means:
                     means[j] = [float(far[c]) for c in cols]
         centres = [means[j] for j in range(k_eff)]
         nxt = materialize(assigned.withColumn("__next", _nearest(cols, centres)))
-        changed = nxt.where(F.col("__next") != F.col("segment")).limit(1).count()
+        moved, now = nxt.agg(
+            F.count_if(F.col("__next") != F.col("segment")), F.sum(_smallest(_distances(cols, centres)))
+        ).first()
         assigned = nxt.drop("segment").withColumnRenamed("__next", "segment")
-        if full and changed == 0:
+        if (full and moved == 0) or now >= cost:
             return assigned
-    raise RuntimeError("k-means refinement did not converge")
+        cost = now
 
 
 def segment_senders(silver: DataFrame, k: int = 5) -> DataFrame:

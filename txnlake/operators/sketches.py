@@ -75,19 +75,14 @@ def approx_distinct_per_day(
 def _misra_gries(k: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = pd.Series(dtype="int64")
-        total = 0
         for batch in batches:
-            values = batch["value"]
-            total += len(values)
-            counts = counts.add(values.value_counts(), fill_value=0).astype("int64")
+            counts = counts.add(batch["value"].value_counts(), fill_value=0).astype("int64")
             if len(counts) > k:
                 # Merge rule of mergeable Misra-Gries summaries: subtract the
                 # (k+1)-th largest counter and keep the positive ones.
                 cut = counts.nlargest(k + 1).iloc[-1]
                 counts = counts[counts > cut] - cut
-        out = pd.DataFrame({"value": counts.index.astype(object), "est": counts.values.astype("int64")})
-        # The partition's row count travels as a row with a NULL value.
-        yield pd.concat([out, pd.DataFrame({"value": [None], "est": [total]})], ignore_index=True)
+        yield pd.DataFrame({"value": counts.index.astype(object), "est": counts.values.astype("int64")})
 
     return summarize
 
@@ -105,10 +100,9 @@ def heavy_hitters(
     k = int(math.ceil(1.0 / error))
     values = df.select(F.col(column).alias("value")).where(F.col("value").isNotNull())
     summaries = values.mapInPandas(_misra_gries(k), "value string, est long")
-    merged = summaries.groupBy("value").agg(F.sum("est").alias("est"))
-    # The grand total is a single row; it is broadcast to every merged counter.
-    total = merged.where(F.col("value").isNull()).select(F.lit(1).alias("__k"), F.col("est").alias("__n"))
-    counters = merged.where(F.col("value").isNotNull()).withColumn("__k", F.lit(1))
+    counters = summaries.groupBy("value").agg(F.sum("est").alias("est")).withColumn("__k", F.lit(1))
+    # The number of rows is a single row; it is broadcast to every merged counter.
+    total = values.agg(F.count(F.lit(1)).alias("__n")).withColumn("__k", F.lit(1))
     return counters.join(F.broadcast(total), "__k").where(
         F.col("est") >= (share - 2 * error) * F.col("__n")
     ).select(F.col("value").alias("account_code"), F.col("est").cast("bigint").alias("est_rows"))

@@ -8,7 +8,8 @@ State lives in one folder and survives restarts:
   to drop rows delivered again in a later file;
 * ``silver`` and ``transaction`` — one partition per run;
 * ``transaction_type`` and ``account`` — versioned dimensions; new type texts and
-  account codes get ids above every stored id, stored ids never change.
+  account codes get ids above every stored id, stored ids never change.  A version of
+  ``account`` holds only the codes that its run added.
 
 A failed run leaves no entry in ``loaded_files``; the retry gets the same run
 number, so it overwrites its own partial partitions instead of adding to them,
@@ -27,10 +28,10 @@ from pyspark.sql import types as T
 from txnlake.functions.parsing import parse_whole
 from txnlake.operators.clean import cast_ledger_types, drop_missing, fill_unknown, rename_to_snake_case
 from txnlake.operators.keys import dense_codes
-from txnlake.operators.star import lookup_accounts, lookup_type, new_account_keys, unique_account_keys
+from txnlake.operators.star import lookup_accounts, lookup_type, max_key, new_account_keys, unique_account_keys
 from txnlake.schemas import LEDGER_COLUMNS, REQUIRED_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA
 from txnlake.session import materialize
-from txnlake.sources.sinks import committed_versions, read_current, write_version
+from txnlake.sources.sinks import committed_versions, read_appended, read_current, write_version
 
 FACT_COLUMNS = [
     "transaction_type", "type_id", "name_orig", "orig_account_id", "name_dest", "dest_account_id",
@@ -181,7 +182,7 @@ def load_new_files(spark: SparkSession, landing: DataFrame, state: LoadState,
 
     _extend_dimensions(spark, state, silver)
     types = read_current(spark, state.path("transaction_type"))
-    accounts = unique_account_keys(read_current(spark, state.path("account")))
+    accounts = unique_account_keys(read_appended(spark, state.path("account")))
     keyed = lookup_accounts(lookup_type(silver, types, "inner"), accounts, "inner")
     fact = keyed.select(F.col("type").alias("transaction_type"), *[c for c in FACT_COLUMNS if c != "transaction_type"])
     _write_run(fact, state.path("transaction"), run)
@@ -203,11 +204,10 @@ def _extend_dimensions(spark: SparkSession, state: LoadState, silver: DataFrame)
         )
         write_version(types.unionByName(new_types), state.path("transaction_type"))
 
-    accounts = read_current(spark, state.path("account"))
-    top = accounts.agg(F.max("account_id")).first()[0]
-    new_accounts = new_account_keys(silver, accounts, -1 if top is None else int(top))
+    accounts = read_appended(spark, state.path("account"))
+    new_accounts = new_account_keys(silver, accounts, max_key(accounts, "account_id"))
     if not new_accounts.isEmpty():
-        write_version(accounts.unionByName(new_accounts), state.path("account"))
+        write_version(new_accounts, state.path("account"))
 
 
 def loaded_fact(spark: SparkSession, state: LoadState) -> DataFrame:
