@@ -22,6 +22,7 @@ _BYTE_CODE = _SEED.integers(1, 2**63, 256, dtype=np.uint64)
 _BYTE_CODE[ord("A") : ord("Z") + 1] = _BYTE_CODE[ord("a") : ord("z") + 1]
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[list(BLANKS)] = False
+_BYTE_CODE[~_IS_WORD] = 0
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 
 
@@ -96,11 +97,17 @@ def hash_words(texts: pa.Array, stem: int | None = None) -> tuple[np.ndarray, np
         begins = np.flatnonzero(start)
         if len(begins):
             with np.errstate(over="ignore"):
-                # The codes of blanks are left out, so a word's sum runs to the next word's start.
                 if stem:
-                    word = word & (np.arange(len(piece)) - begins[np.cumsum(start) - 1] < stem)
-                codes = np.where(word, _BYTE_CODE[piece], np.uint64(0)) * _POWER[: len(piece)]
-                hashes.append(np.add.reduceat(codes, begins) * _INVERSE[begins])
+                    total, inside = np.zeros(len(begins), np.uint64), np.ones(len(begins), bool)
+                    for k in range(stem):
+                        place = np.minimum(begins + k, len(piece) - 1)
+                        inside &= (begins + k < len(piece)) & word[place] & (start[place] == (k == 0))
+                        total += np.where(inside, _BYTE_CODE[piece[place]] * _POWER[k], np.uint64(0))
+                    hashes.append(total)
+                else:
+                    # Blanks have code 0, so a word's sum runs to the next word's start.
+                    codes = _BYTE_CODE[piece] * _POWER[: len(piece)]
+                    hashes.append(np.add.reduceat(codes, begins) * _INVERSE[begins])
             firsts.append(begins + at)
         at = end
     if not hashes:
