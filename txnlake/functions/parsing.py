@@ -104,6 +104,11 @@ def standardize_type(c: Column | str) -> Column:
     return F.translate(F.upper(strip_blanks(c)), "-", "_")
 
 
+def standardize_type_sql(column: str) -> str:
+    """:func:`standardize_type` of a column as SQL text, for saved model stages."""
+    return f"translate(upper(btrim({column}, '{BLANKS}')), '-', '_')"
+
+
 def is_known_type(c: Column | str) -> Column:
     return _col(c).isin(*KNOWN_TYPES)
 

@@ -22,7 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnlake.functions.parsing import ntz_literal
+from txnlake.functions.parsing import ntz_literal, standardize_type_sql
 from txnlake.schemas import KNOWN_TYPES
 
 # Start of the test period: rows at or after it are held out.
@@ -30,8 +30,6 @@ TEST_START = _dt.datetime(2025, 1, 25, 0, 0, 0)
 # A row is predicted fraud when its score reaches this value.
 DECISION_THRESHOLD = 0.5
 
-_STD_TYPE = r"translate(upper(regexp_replace(type, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '')), '-', '_')"
-
 FEATURES = (
     [f"type_{t.lower()}" for t in KNOWN_TYPES]
     + ["amount_d", "log_amount", "old_orig", "new_orig", "old_dest", "new_dest", "dest_missing",
@@ -45,7 +43,7 @@ SCORABLE = "amount IS NOT NULL AND old_balance_orig IS NOT NULL AND new_balance_
 
 def _feature_sql() -> str:
     types = ", ".join(
-        f"CAST({_STD_TYPE} = '{t}' AS DOUBLE) AS type_{t.lower()}" for t in KNOWN_TYPES
+        f"CAST({standardize_type_sql('type')} = '{t}' AS DOUBLE) AS type_{t.lower()}" for t in KNOWN_TYPES
     )
     return f"""
 SELECT *, {types},

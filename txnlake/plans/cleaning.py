@@ -19,7 +19,7 @@ from txnlake.operators.clean import (
     fill_unknown,
     rename_to_snake_case,
 )
-from txnlake.schemas import LEDGER_COLUMNS, REQUIRED_COLUMNS, SILVER_COLUMNS
+from txnlake.schemas import LEDGER_COLUMNS, REQUIRED_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA
 from txnlake.sources.sinks import write_parquet
 
 
@@ -35,14 +35,6 @@ def _count(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("n")), obs
 
 
-def _observed(obs: Observation) -> int:
-    # A plan over no partitions reports no metrics at all: that is zero rows.
-    try:
-        return int(obs.get.get("n", 0))
-    except Exception:
-        return 0
-
-
 def clean_to_silver(landing: DataFrame, silver_path: str) -> CleaningReport:
     """Clean ``landing`` into Silver at ``silver_path`` (replaced) and report the funnel."""
     read, obs_in = _count(landing.select(*LEDGER_COLUMNS), "rows_in")
@@ -50,8 +42,7 @@ def clean_to_silver(landing: DataFrame, silver_path: str) -> CleaningReport:
     distinct, obs_distinct = _count(drop_exact_duplicates(complete, LEDGER_COLUMNS), "rows_distinct")
     silver = rename_to_snake_case(cast_ledger_types(fill_unknown(distinct))).select(*SILVER_COLUMNS)
     write_parquet(silver, silver_path)
-    return CleaningReport(
-        rows_in=_observed(obs_in),
-        rows_complete=_observed(obs_complete),
-        rows_distinct=_observed(obs_distinct),
-    )
+    if landing.sparkSession.read.schema(SILVER_SCHEMA).parquet(silver_path).isEmpty():
+        # Spark skips the rest of a plan once it knows that nothing comes out, observations included.
+        return CleaningReport(landing.count(), drop_missing(landing, REQUIRED_COLUMNS).count(), 0)
+    return CleaningReport(*(int(obs.get["n"]) for obs in (obs_in, obs_complete, obs_distinct)))
