@@ -31,11 +31,11 @@ def drop_poor(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group with alike sets of five-word shingles.
+    """One document, that with the smallest id, of each group whose sets of five-word shingles are 80 % alike.
 
     Documents without an id stay, and of rows with the same id only equal ones count as copies.
     """
-    groups = alike_groups(docs, n=5, percent=90)
+    groups = alike_groups(docs, n=5, percent=80)
     copies = groups.where("id <> component_id").select(F.col("id").alias("doc_id")).distinct()
     return docs.join(stored(copies, "copies"), "doc_id", "left_anti").select(docs.columns)
 

@@ -4,8 +4,10 @@ import hashlib
 import itertools
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from corpus_pipeline import drop_copies
 from tests.llm.test_texts import docs_of, words
 from txnlake.llm import jaccard
 from txnlake.llm.decontamination import leaked_items, without_leaks
@@ -54,6 +56,36 @@ def test_groups_of_many_blocks_lose_no_link(spark, monkeypatch):
     assert found == groups_by_hand(texts, 3, 90)
 
 
+def test_candidates_are_alike_sets_and_few_others():
+    random = np.random.default_rng(8)
+    common = random.integers(0, 2**64, 100, dtype=np.uint64)
+    # Made-up sets: many that share a third of their elements, and for every tenth one that is just 80 % alike.
+    sets = [np.unique(np.concatenate([common, random.integers(0, 2**64, 200, dtype=np.uint64)])) for _ in range(300)]
+    pairs = [(i, len(sets) + k) for k, i in enumerate(range(0, 300, 10))]
+    sets += [np.unique(np.concatenate([random.permutation(sets[i])[:267], random.integers(0, 2**64, 33, dtype=np.uint64)])) for i, _ in pairs]
+    found = [jaccard.Segments(80).keys(s) for s in sets]
+    rows = [np.concatenate([k for k, _ in found]), np.repeat(np.arange(len(sets)), [len(k) for k, _ in found]), np.concatenate([a for _, a in found])]
+    order = np.argsort(rows[0], kind="stable")
+    for size in (len(order), 100):
+        batches = [pa.RecordBatch.from_arrays([pa.array(r[order[at : at + size]]) for r in rows], ["segment", "node", "ahead"]) for at in range(0, len(order), size)]
+        edges = {tuple(sorted(e.values())) for b in jaccard._candidates(iter(batches)) for e in b.to_pylist()}
+        assert edges >= set(pairs) and len(edges) < 2 * len(pairs)
+
+
+def test_crowded_segments_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "CROWD", 3)
+    texts = near_copies(17, 90)
+    found = sorted(tuple(r) for r in alike_groups(docs_of(spark, texts), 5, 80).collect())
+    assert found == groups_by_hand(texts, 5, 80)
+
+
+def test_copies_go_from_80_percent_on(spark):
+    text = [f"w{i}" for i in range(200)]
+    # Made-up copies with 3 and with 9 words changed, whose five-word shingles are 86 % and 63 % alike.
+    copies = [" ".join("x" if i % 20 == 10 and i < 20 * n else w for i, w in enumerate(text)) for n in (0, 3, 9)]
+    assert {r.doc_id for r in drop_copies(spark, docs_of(spark, copies), "").collect()} == {0, 2}
+
+
 def test_signature_tree_finds_what_all_pairs_do(monkeypatch):
     random = np.random.default_rng(3)
     base = np.unique(random.integers(0, 2**63, 90, dtype=np.uint64))

@@ -2,8 +2,9 @@
 
 Equal sets are one node from the start.  Two sets whose Jaccard similarity reaches a
 threshold differ in few elements, so if the range of hashes is cut into more segments
-than that, they agree on a whole segment: nodes that share one are candidates, and
-candidates reachable from each other form a group.  Within a group, a signature tree
+than that, they agree on a whole segment, after which differences stay sparse: nodes
+that share one and differ little in the next few segments are candidates, and candidates
+reachable from each other form a group.  Within a group, a signature tree
 holds at every node the OR of its members' bitmaps and the range of their sizes.  Two
 trees are walked together, and a pair of nodes is left as soon as its sizes or common
 bits rule out a link, or all its members are linked already.  Groups of any size are
@@ -14,12 +15,13 @@ and what is still apart after that is compared across all blocks.
 from __future__ import annotations
 
 import bisect
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake.llm.texts import documents, hash_words, map_texts, mix, stored
@@ -31,6 +33,8 @@ BLOCK = 1024
 BITS, TILE = 1 << 15, 5
 #: Entries of the table that tells candidates from most other sets.
 _COARSE = 1 << 20
+#: Segments after a shared one in which candidates are compared, and sharers of a segment up to which they are.
+AHEAD, CROWD = 8, 1 << 14
 
 
 def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
@@ -59,9 +63,14 @@ class Segments:
 
     Sizes fall into classes so that alike sets are in the same or the next class.
     Sets x and y, |x| <= |y|, differ in at most |x|(1-t)/t elements; with some more
-    segments than that, they agree in more than ``spare`` of them.  Segments with very
-    few elements say little and are left out, except from sets that have over
-    ``spare`` such segments: if sets agree in these only, both have that many.
+    segments than that, they agree in more than ``spare`` of them.  Segments with few
+    elements say little, so each set leaves out its ``spare`` smallest: the largest one
+    that two sets agree in is among these in neither.
+
+    Going round the segments, more than ``spare`` of those agreed in are followed by at
+    most k differences in the next k segments, for every k (the cycle lemma).  Each key
+    comes with the parities of the next AHEAD segments' elements, dealt out to 64 bits:
+    alike sets share a key whose parities differ in AHEAD bits at most.
     """
 
     def __init__(self, percent: int):
@@ -70,28 +79,70 @@ class Segments:
         while self.bounds[-1] < 1 << 40:
             self.bounds.append(self.bounds[-1] * 100 // percent + 1)
 
-    def keys(self, rows: np.ndarray) -> np.ndarray:
+    def keys(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Keys of the segments of a set, and the parities that go with them."""
+        none = np.zeros(0, np.int64)
         if not len(rows):
-            return np.zeros(0, np.int64)
+            return none, none
         own = bisect.bisect_right(self.bounds, len(rows)) - 1
-        mixed, high, found = mix(rows), rows >> np.uint64(32), []
+        mixed, high, found, ahead = mix(rows), rows >> np.uint64(32), [], []
+        sums = np.concatenate([[np.uint64(0)], np.bitwise_xor.accumulate(mixed)])
+        bits = np.concatenate([[np.uint64(0)], np.bitwise_xor.accumulate(np.uint64(1) << (mixed & np.uint64(63)))])
         for group in (own - 1, own) if own else (own,):
             differ = (self.bounds[group + 1] - 1) * (100 - self.percent) // self.percent
             if not differ:
                 continue  # only equal sets are alike
-            spare = 1 + differ // 16
+            spare = 1 + differ // 8
             segments = differ + 1 + spare
             ends = np.searchsorted(high * np.uint64(segments) >> np.uint64(32), np.arange(segments + 1, dtype=np.uint64))
-            sizes = np.diff(ends)
-            strong = sizes * segments * 3 >= len(rows)
-            if np.sum(~strong) > spare:
-                strong[:] = True
-            sums = np.concatenate([[np.uint64(0)], np.bitwise_xor.accumulate(mixed)])
-            at = np.flatnonzero(strong)
+            at = np.sort(np.argsort(np.diff(ends), kind="stable")[spare:])
             with np.errstate(over="ignore"):
                 place = mix((np.uint64(group) << np.uint64(40)) + at.astype(np.uint64) + np.uint64(1))
                 found.append(mix((sums[ends[at + 1]] ^ sums[ends[at]]) + place))
-        return np.concatenate(found).view(np.int64) if found else np.zeros(0, np.int64)
+            last = at + 1 + min(AHEAD, segments - 1)
+            round_ = bits[ends[np.maximum(last - segments, 0)]]  # past the last segment comes the first
+            ahead.append(bits[ends[np.minimum(last, segments)]] ^ bits[ends[at + 1]] ^ round_)
+        return (np.concatenate(found).view(np.int64), np.concatenate(ahead).view(np.int64)) if found else (none, none)
+
+
+def near_sharers(ahead: np.ndarray) -> np.ndarray:
+    """For each sharer of a segment, the place of one that it is reachable from by parities at most AHEAD bits apart.
+
+    More than CROWD sharers all count as near.
+    """
+    first = np.zeros(len(ahead), np.int64)
+    if len(ahead) > CROWD:
+        return first
+    values, places, code = np.unique(ahead, return_index=True, return_inverse=True)
+    leader, left = np.arange(len(values)), np.arange(len(values))
+    while len(left):
+        start, todo, left = left[0], [left[0]], left[1:]
+        while todo and len(left):
+            near = np.bitwise_count(values[left] ^ values[todo.pop()]) <= AHEAD
+            leader[left[near]] = start
+            todo += left[near].tolist()
+            left = left[~near]
+    return places[leader][code]
+
+
+def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(node, first) for near sharers of a segment; rows (segment, node, ahead) come sorted by segment."""
+    kept = [np.zeros(0, np.int64)] * 3
+    for batch in itertools.chain(batches, [None]):
+        if batch is not None:
+            kept = [np.concatenate([k, c.to_numpy()]) for k, c in zip(kept, batch.columns)]
+        segment, node, ahead = kept
+        if not len(segment):
+            continue
+        cuts = np.concatenate([[0], np.flatnonzero(np.diff(segment)) + 1, [len(segment)]])
+        # The last segment may go on in the next batch; of a crowd, as many rows as make one are kept for that.
+        done = len(cuts) - 1 if batch is None or cuts[-1] - cuts[-2] > CROWD else len(cuts) - 2
+        first = np.arange(len(node))
+        for i in np.flatnonzero(np.diff(cuts[: done + 1]) > 1):
+            first[cuts[i] : cuts[i + 1]] = cuts[i] + near_sharers(ahead[cuts[i] : cuts[i + 1]].view(np.uint64))
+        linked = np.flatnonzero(node != node[first])
+        yield pa.RecordBatch.from_arrays([pa.array(node[linked]), pa.array(node[first[linked]])], ["node", "first"])
+        kept = [k[cuts[-2] :][: CROWD + 1] for k in kept]
 
 
 class SignatureTree:
@@ -250,15 +301,14 @@ def alike_groups(
     def shares(ids: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
         sets = {set_key(s): s for s in shingle_sets(texts, n)}  # copies count once here
         found = [segments.keys(s) for s in sets.values()]
-        nodes = np.repeat(np.array(list(sets), np.int64), [len(f) for f in found])
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(nodes)], ["segment", "node"])
+        nodes = np.repeat(np.array(list(sets), np.int64), [len(f) for f, _ in found])
+        columns = [np.concatenate([f for f, _ in found]), nodes, np.concatenate([a for _, a in found])]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["segment", "node", "ahead"])
 
     rows = stored(map_texts(docs, keys, "id bigint, size bigint, node bigint", id_col, text_col), "rows")
-    shared = map_texts(docs, shares, "segment bigint, node bigint", id_col, text_col, rows=1024)
-    first = F.min("node").over(Window.partitionBy("segment"))
-    edges = stored(
-        shared.select("node", first.alias("first")).where("node <> first").distinct(), "candidates"
-    )
+    shared = map_texts(docs, shares, "segment bigint, node bigint, ahead bigint", id_col, text_col, rows=1024)
+    by_segment = shared.repartition("segment").sortWithinPartitions("segment")
+    edges = stored(by_segment.mapInArrow(_candidates, "node bigint, first bigint").distinct(), "candidates")
     groups = stored(connected_components(edges, "node", "first").select("node", F.col("component").alias("grp")), "groups")
     # The candidates' sets are made again where the texts are.  A coarse table of their keys, of a fixed
     # size, spares most other texts the way to the join that decides.
