@@ -56,6 +56,21 @@ def test_groups_of_many_blocks_lose_no_link(spark, monkeypatch):
     assert found == groups_by_hand(texts, 3, 90)
 
 
+def test_a_task_holds_two_blocks_at_most(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK", 8)
+    held, link_blocks = [], jaccard._link_blocks
+
+    def counted(members, percent):
+        held.append(members.groupBy("grp", "block").count().agg({"count": "max"}).first()[0])
+        return link_blocks(members, percent)
+
+    monkeypatch.setattr(jaccard, "_link_blocks", counted)
+    sets = [(1, i, [i * 100 + k for k in range(20)]) for i in range(96)] + [(1, 96, [*range(19), 99])]
+    members = spark.createDataFrame(sets, "grp bigint, node bigint, rows array<bigint>")
+    found = {r.node: r.component for r in jaccard._linked_nodes(members, 90).collect()}
+    assert found == {i: i % 96 for i in range(97)} and max(held) < 48
+
+
 def test_candidates_are_alike_sets_and_few_others():
     random = np.random.default_rng(8)
     common = random.integers(0, 2**64, 100, dtype=np.uint64)

@@ -9,13 +9,14 @@ holds at every node the OR of its members' bitmaps and the range of their sizes.
 trees are walked together, and a pair of nodes is left as soon as its sizes or common
 bits rule out a link, or all its members are linked already.  Groups of any size are
 dealt out in blocks: linked blocks are represented by one member each in a next pass,
-and what is still apart after that is compared across all blocks.
+and what is still apart after that is compared by pairs of blocks.
 """
 
 from __future__ import annotations
 
 import bisect
 import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -238,6 +239,32 @@ def _in_blocks(members: DataFrame, salt: int) -> DataFrame:
     return members.join(sizes, "grp").withColumn("block", F.pmod(F.xxhash64(F.lit(salt), "node"), F.col("blocks")))
 
 
+def _block_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """``members`` dealt out anew, by size, to blocks, once for every pair of blocks that may have a link to add."""
+    step = F.floor(F.log(F.size("rows")) / math.log(100 / percent)).cast("bigint")
+    sized = members.withColumn("size", F.size("rows")).withColumn("step", step)
+    shares = sized.groupBy("grp", "step").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("shares"))
+    own = F.shiftleft("step", 40) + F.pmod(F.xxhash64("node"), F.col("shares"))
+    dealt = stored(sized.join(shares, ["grp", "step"]).withColumn("own", own).drop("step", "shares"), "dealt")
+    blocks = stored(
+        dealt.groupBy("grp", "own").agg(
+            F.min("size").alias("low"), F.max("size").alias("high"), F.min("label").alias("first"), F.max("label").alias("last")
+        ),
+        "summaries",
+    )
+    others = blocks.select("grp", *(F.col(c).alias(f"other_{c}") for c in ("own", "low", "high", "first", "last")))
+    pairs = blocks.join(others, "grp").where(
+        (F.col("own") <= F.col("other_own"))
+        & (100 * F.col("high") >= percent * F.col("other_low"))
+        & (100 * F.col("other_high") >= percent * F.col("low"))
+        & (F.least("first", "other_first") < F.greatest("last", "other_last"))
+    )
+    ends = pairs.select(
+        "grp", F.concat_ws(" ", "own", "other_own").alias("block"), F.explode(F.array_distinct(F.array("own", "other_own"))).alias("own")
+    )
+    return dealt.join(ends, ["grp", "own"]).select("grp", "block", "node", "label", "rows")
+
+
 def _linked_nodes(members: DataFrame, percent: int) -> DataFrame:
     """(node, component) of all nodes that are linked to another; ``members`` has grp, node, rows."""
     links: DataFrame | None = None
@@ -258,21 +285,15 @@ def _linked_nodes(members: DataFrame, percent: int) -> DataFrame:
     if not salt:
         return links.select("node", F.col("leader").alias("component"))
     components = stored(connected_components(links, "node", "leader").select("node", "component"), "components")
-    # Groups of several blocks may still have links between them: everything outside a group's
-    # largest component visits all of its blocks.
+    # Groups of several blocks may still have links between their components.
     spread = stored(
         _in_blocks(members, 0).where("blocks > 1").join(components.withColumnRenamed("component", "label"), "node"), "spread"
     )
     shares = spread.groupBy("grp", "label").agg(F.count(F.lit(1)).alias("n"))
-    main = shares.groupBy("grp").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count(F.lit(1)).alias("parts"))
-    apart = main.where("parts > 1")
+    apart = shares.groupBy("grp").agg(F.count(F.lit(1)).alias("parts")).where("parts > 1").select("grp")
     if apart.isEmpty():
         return components
-    rest = spread.join(apart, "grp")
-    visitors = rest.where("label <> main").withColumn("to", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
-    meeting = rest.select("grp", "block", "node", "label", "rows").unionByName(
-        visitors.where("to <> block").select("grp", F.col("to").alias("block"), "node", "label", "rows")
-    )
+    meeting = _block_pairs(spread.join(apart, "grp").select("grp", "node", "label", "rows"), percent)
     more = _link_blocks(meeting, percent).select("node", "leader")
     joined = components.select("node", F.col("component").alias("leader")).unionByName(more)
     return connected_components(joined, "node", "leader").select("node", "component")
