@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,15 +120,22 @@ def hash_words(texts: pa.Array, stem: int | None = None) -> tuple[np.ndarray, np
 
 def map_texts(
     docs: DataFrame, work: Callable[[pa.Array, pa.Array], Iterator[pa.RecordBatch]], schema: str,
-    id_col: str = "doc_id", text_col: str = "text", rows: int = 256,
+    id_col: str = "doc_id", text_col: str = "text", rows: int = 256, max_bytes: int = 8 << 20,
 ) -> DataFrame:
-    """Run ``work(ids, texts)`` over slices of a few rows of ``docs``; a null text is empty."""
+    """Run ``work(ids, texts)`` over slices of ``docs``; a null text is empty.
+
+    A slice has at most ``rows`` rows, and ends with the row that fills ``max_bytes`` of text.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, rows):
-                part = batch.slice(at, rows)
+            ends = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False).astype(np.int64))
+            at = 0
+            while at < batch.num_rows:
+                full = np.searchsorted(ends, (ends[at - 1] if at else 0) + max_bytes) + 1
+                part = batch.slice(at, min(rows, int(full) - at))
                 yield from work(part.column(0), part.column(1))
+                at += part.num_rows
 
     return docs.select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).mapInArrow(
         run, schema

@@ -25,7 +25,7 @@ from txnlake.llm.texts import documents, map_texts, tokenizer_file
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """Letters that stand for bytes in a vocabulary file: printable ones for themselves, the rest from 256 on."""
     plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
     others = [b for b in range(256) if b not in plain]
@@ -41,7 +41,7 @@ class ByteTokenizer:
         with open(file, encoding="utf-8") as f:
             spec = json.load(f)
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        letters = _byte_letters()
+        letters = byte_letters()
         ranks = {bytes(letters[c] for c in k): i for k, i in spec["model"]["vocab"].items() if k not in special}
         self._encoding = tiktoken.Encoding(
             "bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special
@@ -86,7 +86,7 @@ class ByteTokenizer:
         """The last common token start in ``shared`` at which a word certainly begins."""
         data = np.frombuffer(shared.encode(), np.uint8)
         blank = (data == 32) | (data == 10)
-        sure = np.flatnonzero(blank[1:] & ~np.isin(data[:-1], _BLANK_ENDS)) + 1
+        sure = np.flatnonzero(blank[1:] & ~np.isin(data[:-1], BLANK_ENDS)) + 1
         # A special token may be cut off at either end of what both chunks share.
         sure = sure[(sure >= self._guard) & (sure < len(data) - self._guard - 1) & (sure >= least)]
         found = np.intersect1d(sure, common, assume_unique=True)
@@ -94,7 +94,7 @@ class ByteTokenizer:
 
 
 #: Bytes with which any blank character ends in UTF-8.
-_BLANK_ENDS = np.unique(np.array(
+BLANK_ENDS = np.unique(np.array(
     [chr(c).encode()[-1] for c in range(0x3001) if chr(c).isspace()], np.uint8
 ))
 
