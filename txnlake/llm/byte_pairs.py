@@ -21,11 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake.llm.texts import documents, map_texts, tokenizer_file
-from txnlake.llm.token_counts import BLANK_ENDS, WORDS, byte_letters
+from txnlake.llm.token_counts import BLANK_ENDS, SPACE, WORDS, byte_letters
 
-#: The blanks of Unicode; some regex engines count four control characters too.
-_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f")
-_WORDS = regex.compile(WORDS.replace(r"[^\s", f"[^{_SPACE}").replace(r"\S", f"[^{_SPACE}]").replace(r"\s", f"[{_SPACE}]"))
+#: The pattern with blanks spelled out, as regex engines differ in what they count as blank.
+_WORDS = regex.compile(WORDS.replace(r"[^\s", f"[^{SPACE}").replace(r"\S", f"[^{SPACE}]").replace(r"\s", f"[{SPACE}]"))
 _ASCII_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _MAY_END_SPACE = np.isin(np.arange(256), BLANK_ENDS)
 
@@ -186,7 +185,7 @@ def encode_bytes(docs: DataFrame, vocabulary_file: str, id_col: str = "doc_id",
             ["id", "ids", "decoded"],
         )
 
-    return map_texts(docs, work, "id bigint, ids array<int>, decoded string", id_col, text_col, rows=10_000, max_bytes=32 << 20)
+    return map_texts(docs, work, "id bigint, ids array<int>, decoded string", id_col, text_col, rows=10_000)
 
 
 def packed_digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

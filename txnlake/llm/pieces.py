@@ -25,13 +25,16 @@ _SCHEMA = "id bigint, ids array<int>, decoded string"
 
 
 class ChunkTable:
-    """Ids and decoded text of every distinct chunk seen, up to ``max_chunks`` at a time."""
+    """Ids and decoded text of every distinct chunk seen; it starts anew once the chunks exceed ``max_chars``.
 
-    def __init__(self, model_file: str, max_chunks: int = 200_000):
+    A text without blanks is a single chunk, so the bound is on characters, not on chunks.
+    """
+
+    def __init__(self, model_file: str, max_chars: int = 2_000_000):
         import sentencepiece
 
         self.model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-        self.max_chunks = max_chunks
+        self.max_chars = max_chars
         pieces = (self.model.id_to_piece(i) for i in range(self.model.get_piece_size()))
         self.separable = (
             not any(re.search(f"[^{_MARK}]{_MARK}", p) for p in pieces)
@@ -43,6 +46,7 @@ class ChunkTable:
 
     def _clear(self) -> None:
         self.at: dict[str, int] = {}
+        self.chars = 0
         self.decoded: list[str] = []
         self.ids: list[list[int]] = []
 
@@ -53,6 +57,7 @@ class ChunkTable:
         decoded = self.model.decode([self._lead + x for x in ids], num_threads=1)
         for chunk, own, text in zip(chunks, ids, decoded):
             self.at[chunk] = len(self.ids)
+            self.chars += len(chunk)
             self.ids.append(own)
             self.decoded.append(text[1:])
 
@@ -62,7 +67,7 @@ class ChunkTable:
             each = self.model.encode(texts, num_threads=1)
             flat = np.fromiter((i for ids in each for i in ids), np.int32)
             return flat, np.array([len(x) for x in each], np.int64), self.model.decode(each, num_threads=1)
-        if len(self.at) > self.max_chunks:
+        if self.chars > self.max_chars:
             self._clear()
         # The marker character itself is read as a blank.
         cut = [_CHUNK.findall(" " + t.replace(_MARK, " ")) if t else [] for t in texts]

@@ -11,6 +11,7 @@ place is widened until it has one or the text ends.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,12 @@ from txnlake.llm.texts import documents, map_texts, tokenizer_file
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
+#: The blanks of Unicode; some regex engines count four control characters too.
+SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f")
+#: Runs of blanks so long that matching them as a word would exhaust a regex engine.
+_LONG_BLANKS = re.compile(f"[{SPACE}]{{10000,}}")
+
+
 def byte_letters() -> dict[str, int]:
     """Letters that stand for bytes in a vocabulary file: printable ones for themselves, the rest from 256 on."""
     plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
@@ -46,6 +53,8 @@ class ByteTokenizer:
         self._encoding = tiktoken.Encoding(
             "bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special
         )
+        # Everything given to it is one word.
+        self._one_word = tiktoken.Encoding("word", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
         self._special = set(special)
         self._guard = max([1, *(len(s.encode()) for s in special)])
         self._lengths = np.zeros(self._encoding.n_vocab, np.int64)
@@ -55,6 +64,15 @@ class ByteTokenizer:
             self._lengths[i] = len(token.encode())
 
     def encode(self, text: str) -> list[int]:
+        ids, at = [], 0
+        for run in _LONG_BLANKS.finditer(text):
+            # The last blank before a word belongs to what follows.
+            end = run.end() - (run.end() < len(text) and not text.startswith(tuple(self._special), run.end()))
+            ids += self._words(text[at : run.start()]) + self._one_word.encode_ordinary(text[run.start() : end])
+            at = end
+        return ids + self._words(text[at:])
+
+    def _words(self, text: str) -> list[int]:
         return self._encoding.encode(text, allowed_special=self._special, disallowed_special=())
 
     def _starts(self, text: str) -> np.ndarray:
@@ -94,9 +112,7 @@ class ByteTokenizer:
 
 
 #: Bytes with which any blank character ends in UTF-8.
-BLANK_ENDS = np.unique(np.array(
-    [chr(c).encode()[-1] for c in range(0x3001) if chr(c).isspace()], np.uint8
-))
+BLANK_ENDS = np.unique(np.array([c.encode()[-1] for c in SPACE], np.uint8))
 
 
 def count_tokens(
@@ -106,7 +122,8 @@ def count_tokens(
     """(id, n_bytes, n_tokens) for every row of ``docs``, over whole texts.
 
     A null text counts as empty: no bytes, no tokens.  Special tokens written out
-    in a text count as one token each.  Repeated rows and null ids are kept.
+    in a text count as one token each.  A text without any place at which chunks can be
+    spliced is encoded in one piece.  Repeated rows and null ids are kept.
     """
     loaded: list[ByteTokenizer] = []
 
