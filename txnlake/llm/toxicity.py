@@ -38,21 +38,23 @@ def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     highest in what is left on either side, and so on while sums are positive.
     Each candidate is kept with the sums of everything before its start and up to
     its end; a new one is merged with earlier ones as long as that raises the sum.
+    Every candidate also remembers the nearest earlier one that starts lower, so that none is passed twice.
     """
     totals = np.concatenate([[0.0], np.cumsum(scores)])
-    open_: list[tuple[int, int, float, float]] = []
+    open_: list[tuple[int, int, float, float, int]] = []
     for i in np.flatnonzero(scores > 0):
         first, end, left, right = int(i), int(i) + 1, float(totals[i]), float(totals[i + 1])
+        j = len(open_) - 1
         while True:
-            j = len(open_) - 1
             while j >= 0 and open_[j][2] >= left:
-                j -= 1
+                j = open_[j][4]
             if j < 0 or open_[j][3] >= right:
                 break
-            first, left = open_[j][0], open_[j][2]
+            first, _, left, _, lower = open_[j]
             del open_[j:]
-        open_.append((first, end, left, right))
-    return [(a, b, right - left) for a, b, left, right in open_]
+            j = lower
+        open_.append((first, end, left, right, j))
+    return [(a, b, right - left) for a, b, left, right, _ in open_]
 
 
 @dataclass(frozen=True)
@@ -66,30 +68,37 @@ class ToxicityModel:
     scale: float
     calibration: Calibration
 
-    def split_scores(self, texts: pa.Array) -> list[np.ndarray]:
-        """Scores of the words of each text; the longest known stem of a word decides.
-
-        Saying a word again is no further evidence: only its first use in a text can score above an unseen word.
-        """
+    def split_scores(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Scores and hashes of the words of each text; the longest known stem of a word decides."""
         scores, hashes, counts = self.unseen, np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for stem, keys, values in zip(STEMS, self.keys, self.values):
             hashes, counts = hash_words(texts, stem)
             scores = _lookup(keys, values, hashes, scores)
-        high = np.flatnonzero(scores > 0)
-        text = np.searchsorted(np.cumsum(counts), high, "right")
-        uses = np.rec.fromarrays([text, hashes[high]])
-        again = np.ones(len(high), bool)
-        again[np.unique(uses, return_index=True)[1]] = False
-        scores[high[again]] = self.unseen
-        return np.split(scores, np.cumsum(counts)[:-1]) if len(counts) else []
+        ends = np.cumsum(counts)[:-1]
+        return list(zip(np.split(scores, ends), np.split(hashes, ends))) if len(counts) else []
+
+    def runs(self, scores: np.ndarray, hashes: np.ndarray, least: float = 0.0) -> list[tuple[int, int, float]]:
+        """The maximal segments of a text whose sum is above ``least``.
+
+        Saying a word again in the same passage is no further evidence: there, only its first use
+        can score above an unseen word.  In another passage it counts again.
+        """
+        found = []
+        for a, b, total in segments(scores):
+            if total > least and b - a > 1:
+                high = np.flatnonzero(scores[a:b] > self.unseen) + a
+                again = np.delete(high, np.unique(hashes[high], return_index=True)[1])
+                total -= float(np.sum(scores[again] - self.unseen))
+            if total > least:
+                found.append((a, b, total))
+        return found
 
     def passages(self, texts: pa.Array) -> list[list[tuple[int, int, float]]]:
         """Per text, (first word, end, excess) of every run that scores above chance for the text's length."""
         found = []
-        for scores in self.split_scores(texts):
+        for scores, hashes in self.split_scores(texts):
             chance = math.log(max(self.scale * len(scores), 1.0))
-            runs = ((a, b, self.rate * s - chance) for a, b, s in segments(scores))
-            found.append([r for r in runs if r[2] > 0])
+            found.append([(a, b, self.rate * s - chance) for a, b, s in self.runs(scores, hashes, chance / self.rate)])
         return found
 
     def excess(self, texts: pa.Array) -> np.ndarray:
@@ -195,8 +204,8 @@ def train_toxicity(
 
     def measure(labels_: pa.Array, rows: pa.Array) -> Iterator[pa.RecordBatch]:
         tops, bins, counts = [], [], []
-        for part in model.split_scores(rows):
-            tops.append(max((s for _, _, s in segments(part)), default=0.0))
+        for part, words in model.split_scores(rows):
+            tops.append(max((s for _, _, s in model.runs(part, words)), default=0.0))
             bins.append(np.histogram(np.clip(part, _EDGES[0], _EDGES[-1]), _EDGES)[0].tolist())
             counts.append(len(part))
         yield pa.RecordBatch.from_arrays(
