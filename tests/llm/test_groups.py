@@ -11,7 +11,7 @@ from corpus_pipeline import drop_copies
 from tests.llm.test_texts import docs_of, words
 from txnlake.llm import jaccard
 from txnlake.llm.decontamination import leaked_items, without_leaks
-from txnlake.llm.fingerprints import edited_fingerprints
+from txnlake.llm.fingerprints import edited_fingerprints, shared_passages
 from txnlake.llm.jaccard import alike_groups, link
 from txnlake.llm.licenses import scan_licenses
 from txnlake.llm.urls import host_reputation, judge_urls
@@ -101,6 +101,18 @@ def test_copies_go_from_80_percent_on(spark):
     assert {r.doc_id for r in drop_copies(spark, docs_of(spark, copies), "").collect()} == {0, 2}
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    long = " ".join(f"w{i}" for i in range(60))
+    rows = [(5, long), (5, long), (None, long), (3, long + " end"), (7, "another text"), (7, "another text"), (7, "a third text"),
+            (None, "without an id"), (None, "without an id"), (8, ""), (9, None)]
+    docs = spark.createDataFrame([(*r, "x", "y") for r in rows], "doc_id long, text string, component_id string, id string")
+    kept = drop_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [
+        (0, "without an id"), (3, long + " end"), (7, "a third text"), (7, "another text"), (8, ""), (9, ""),
+    ]
+
+
 def test_signature_tree_finds_what_all_pairs_do(monkeypatch):
     random = np.random.default_rng(3)
     base = np.unique(random.integers(0, 2**63, 90, dtype=np.uint64))
@@ -145,6 +157,23 @@ def test_fingerprints_of_edited_texts(spark):
     assert edited_fingerprints(again.limit(0)).count() == 0
 
 
+def test_shared_passages_are_found_where_they_stand(spark):
+    random = np.random.default_rng(2)
+    text = [[f"v{random.integers(10**6)}" for _ in range(400)] for _ in range(3)]
+    passage = [f"p{i}" for i in range(60)]
+    docs = docs_of(spark, [" ".join(text[0][:100] + passage + text[0][100:]), " ".join(text[1]), None, ""])
+    sought = docs_of(spark, [" ".join(text[2][:7] + passage + text[2][7:])], first=9)
+    (found,) = shared_passages(sought, docs.unionByName(docs)).collect()
+    assert (found.sought_id, found.id, found["from"] - found.sought_from) == (9, 0, 93)
+    assert 100 <= found["from"] <= 105 and 150 <= found.to <= 156
+
+
+def test_likeness_counts_every_anchor(spark):
+    words_ = [f"x{i}" for i in range(4000)]
+    rows = edited_fingerprints(docs_of(spark, [" ".join(words_), " ".join(words_[:3000])])).orderBy("id").collect()
+    assert 0.7 < rows[0].near_next < 0.8 and len(rows[0].fingerprint) > 8 * 2000
+
+
 def test_url_rules_and_reputation(spark):
     urls = [
         "http://A.example.net/en/1", "http://example.net/fr/", "https://x.example.com/de/?q", "http://b.org/fr/x", "http://b.org?x=/fr/",

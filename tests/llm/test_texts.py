@@ -11,14 +11,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from txnlake.llm import texts as texts_module
 from txnlake.llm.lm import score_texts
 from txnlake.llm.pieces import ChunkTable, digests, encode_texts
-from txnlake.llm.quality import score_quality, train_quality
+from txnlake.llm.quality import Calibration, score_quality, train_quality
 from txnlake.llm.texts import hash_part, hash_words, tokenizer_file
 from txnlake.llm.token_counts import ByteTokenizer, count_tokens
-from txnlake.llm.toxicity import segments, toxic_passages, train_toxicity
+from txnlake.llm.toxicity import ToxicityModel, segments, toxic_passages, train_toxicity
 
 #: Made-up texts with blanks, markers, special strings and letters that tokenizers treat specially.
 ODD = [
@@ -99,6 +100,33 @@ def test_segments_are_all_maximal_runs():
         assert np.allclose([s for *_, s in found], [s for *_, s in slow(scores.tolist())])
 
 
+def test_many_scattered_segments_take_linear_time():
+    scores = np.where(np.arange(3_000_000) % 20 == 0, 3.0, -0.7)
+    assert len(segments(scores)) == 150_000
+
+
+def test_every_toxic_passage_counts():
+    """Made-up words: three of them are toxic; saying them again in the same passage is no further evidence."""
+    toxic = ["bada", "badb", "badc"]
+    keys = np.sort(np.unique(hash_words(pa.array([" ".join(toxic)]))[0]))
+    none = (np.zeros(0, np.uint64), np.zeros(0))
+    model = ToxicityModel((none[0],) * 3 + (keys,), (none[1],) * 3 + (np.full(3, 4.0),), -0.7, 1.0, 1.0, Calibration((1.0,), 0.0))
+    filler, passage = " ".join(f"w{i}" for i in range(200)), " ".join(toxic)
+    (twice, late, again), = [model.passages(pa.array([
+        f"{passage} {filler} {passage}", f"bada {filler} badb {filler} badc {filler} {passage}", f"{filler} {passage} {passage}",
+    ]))]
+    assert [(a, b) for a, b, _ in twice] == [(0, 3), (203, 206)]
+    assert (603, 606) in [(a, b) for a, b, _ in late]
+    assert [(a, round(e, 6)) for a, b, e in again] == [(200, round(12 - math.log(206), 6))] or again[0][2] < 12
+
+
+def test_blank_runs_of_any_length_are_counted():
+    own = ByteTokenizer(tokenizer_file("byte_bpe_50k.json"))
+    library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    for text in (" " * 1_000_000, "\n" * 1_500_000, "a" + " " * 30_000 + "b" + "\n" * 20_000 + "<|endoftext|>" + " \n" * 9_000 + "x", "two words " * 300_000):
+        assert own.count(text, 32_768, 512) == len(library.encode(text, add_special_tokens=False).ids)
+
+
 def labelled(spark, marked, plain, n=400):
     """Made-up texts of random words, a quarter of which are changed by ``marked``, with their labels."""
     random = np.random.default_rng(1)

@@ -94,7 +94,7 @@ def leaked_items(
 def without_leaks(docs: DataFrame, items: DataFrame, share: float = 0.8, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text contains no test item; a null text contains none."""
     leaked = stored(leaked_items(docs, items, share, text_col=text_col).select("text_key").distinct(), "leaked")
-    return docs.join(leaked, F.xxhash64(docs[text_col]) == F.col("text_key"), "left_anti")
+    return docs.join(leaked, F.xxhash64(docs[text_col]) == leaked["text_key"], "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,10 +35,11 @@ _POSTINGS = "part bigint, term string, norms array<int>, counts array<int>, docs
 
 def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All terms of the texts in one array, and how many each text has."""
-    cut = pc.split_pattern_regex(pc.ascii_lower(texts.cast(pa.large_string())), BETWEEN_TERMS)
+    cut = pc.split_pattern_regex(texts.cast(pa.large_string()), BETWEEN_TERMS)
     words, ends = cut.flatten(), np.concatenate([[0], np.cumsum(pc.list_value_length(cut).to_numpy(zero_copy_only=False))])
     real = pc.not_equal(words, "")
-    return words.filter(real), np.diff(np.concatenate([[0], np.cumsum(real)])[ends])
+    # Lower-casing comes last: it misreads arrays that are slices of others.
+    return pc.ascii_lower(words.filter(real)), np.diff(np.concatenate([[0], np.cumsum(real)])[ends])
 
 
 def term_statistics(docs: DataFrame, text_col: str = "text") -> tuple[int, int]:
