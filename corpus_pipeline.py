@@ -31,13 +31,24 @@ def drop_poor(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group whose sets of five-word shingles are 80 % alike.
+    """One document of each group whose sets of five-word shingles are 80 % alike: that with the smallest id.
 
-    Documents without an id stay, and of rows with the same id only equal ones count as copies.
+    Equal texts are copies whatever their ids, so of repeated rows, and of copies without an id, one
+    stays; a document with an id goes before one without.  Texts without words are no copies.
     """
-    groups = alike_groups(docs, n=5, percent=80)
-    copies = groups.where("id <> component_id").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(stored(copies, "copies"), "doc_id", "left_anti").select(docs.columns)
+    own = [F.xxhash64("text").alias("_key"), F.xxhash64("doc_id", "text").alias("_row")]
+    rows = docs.select("doc_id", "text", *own)
+    groups = alike_groups(rows, n=5, percent=80, id_col="_key").where("n_shingles > 0")
+    groups = stored(groups.select(F.col("id").alias("_key"), "component_id").distinct(), "groups")
+    each = rows.groupBy("_key", "_row").agg(F.min("doc_id").alias("doc_id"), F.count("_row").alias("n")).join(groups, "_key")
+    each = stored(each, "members")
+    first = each.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("first"))
+    # What leaves, and what stays but once; most documents are neither.
+    changed = each.join(first, "component_id").select("_row", (F.col("_row") == F.col("first")).alias("_stays"), "n")
+    changed = stored(changed.where("NOT _stays OR n > 1").drop("n"), "changed")
+    judged = docs.withColumn("_row", own[1]).join(changed, "_row", "left")
+    repeated = judged.where("_stays").dropDuplicates(["_row"])
+    return judged.where("_stays IS NULL").unionByName(repeated).select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
