@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from decimal import Decimal
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -54,7 +55,7 @@ def test_clean_stream_does_not_depend_on_batch_sizes(spark, sf0001, tmp_path):
         time.sleep(1.1)
     ws = flows.StreamWorkspace(new_run_dir(spark, "stream-test"))
     path = flows.clean_to_silver_stream(spark, flows.MessageSource(parts, "*.parquet", 1), ws)
-    split = spark.read.parquet(path).collect()
+    split = flows.read_silver(spark, path).collect()
     whole = streams.stream_clean_messages(spark, sf0001).collect()
     assert normalize(split) == normalize(whole)
 
@@ -77,7 +78,7 @@ def test_clean_stream_resumes_after_a_stop(spark, sf0001, tmp_path):
         bus.where(F.col("__q") == i).drop("__q").coalesce(1).write.mode("append").parquet(parts)
         path = flows.clean_to_silver_stream(spark, source, ws)
         time.sleep(1.1)
-    resumed = spark.read.parquet(path).collect()
+    resumed = flows.read_silver(spark, path).collect()
     whole = streams.stream_clean_messages(spark, sf0001).collect()
     assert normalize(resumed) == normalize(whole)
 
@@ -101,6 +102,45 @@ def test_first_deliveries_do_not_depend_on_batch_sizes(spark, sf0001, tmp_path):
     assert normalize(split) == normalize(whole)
 
 
+def test_files_in_any_order_give_the_same_rows(spark, sf0001, tmp_path):
+    # The month's bus files land newest first, one per batch: each is weeks behind the one before.
+    folder = str(tmp_path / "bus")
+    parts = read_table(spark, sf0001, "txn_messages").withColumn(
+        "__q", F.ntile(4).over(Window.orderBy(F.desc("broker_time"), "partition_id", "msg_offset")))
+    for i in range(1, 5):
+        parts.where(F.col("__q") == i).drop("__q").coalesce(1).write.mode("append").parquet(folder)
+        time.sleep(1.1)
+    ws, source = flows.StreamWorkspace(new_run_dir(spark, "any-order")), flows.MessageSource(folder, "*.parquet", 1)
+    silver = flows.read_silver(spark, flows.clean_to_silver_stream(spark, source, ws))
+    assert normalize(silver.collect()) == normalize(streams.stream_clean_messages(spark, sf0001).collect())
+    first = flows.first_deliveries(spark, source, ws).select(*flows.MESSAGE_SCHEMA.fieldNames())
+    assert normalize(first.collect()) == normalize(streams.stream_dedup_messages(spark, sf0001).collect())
+
+
+def test_mule_alerts_come_once_whichever_message_is_first(spark, tmp_path):
+    """Made-up transfers and cash-outs, landing in three files with a stop after each."""
+    def message(kind, sender, receiver, amount, time_):
+        return (time_, kind, Decimal(amount), sender, receiver)
+
+    files = [
+        [message("TRANSFER", "V1", "M1", "50.00", "2025-01-03 10:00:00"), message("CASH_OUT", "M2", "X", "7.00", "2025-01-03 12:00:00")],
+        [message("CASH-OUT", "M1", "X", "50.00", "2025-01-04 10:00:00"), message("CASH_OUT", "M1", "Y", "50.00", "2025-01-04 10:00:01"),
+         message("transfer", "V2", "M2", "7.00", "2025-01-03 11:59:59")],
+        [message("CASH_OUT", "M1", "Z", "50.00", "2025-01-03 10:00:00"), message("CASH_OUT", "M1", "Z", "49.99", "2025-01-03 11:00:00"),
+         message("TRANSFER", "V3", "M1", "50.00", "2025-01-04 09:00:00")],
+    ]
+    silver, ws = str(tmp_path / "silver"), flows.StreamWorkspace(new_run_dir(spark, "alerts"))
+    for rows in files:
+        df = spark.createDataFrame(rows, "t string, type string, amount decimal(18,2), name_orig string, name_dest string")
+        df.withColumn("event_time", F.col("t").cast("timestamp")).drop("t").coalesce(1).write.mode("append").parquet(silver)
+        found = spark.read.parquet(flows.mule_alerts(spark, silver, ws)).collect()
+        time.sleep(1.1)
+    assert sorted((r.victim, r.cashout_dest, str(r.transfer_time)[8:13], str(r.cashout_time)[8:13]) for r in found) == [
+        ("V1", "X", "03 10", "04 10"), ("V1", "Z", "03 10", "03 10"), ("V2", "X", "03 11", "03 12"),
+        ("V3", "X", "04 09", "04 10"), ("V3", "Y", "04 09", "04 10"),
+    ]
+
+
 def test_star_append_keeps_stored_keys_across_batches(spark, sf0001, tmp_path):
     folder = str(tmp_path / "bus")
     _bus_in_files(spark, sf0001, folder, 3)

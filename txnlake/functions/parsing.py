@@ -99,6 +99,16 @@ def ntz_literal(value: _dt.datetime) -> Column:
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
+def clock_seconds(c: Column | str) -> Column:
+    """Seconds from 1970 on the zone-free clock of a TIMESTAMP_NTZ.
+
+    Made from its date and time of day: ``timestamp_diff`` would read it in the session's time
+    zone, where an hour may occur twice or not at all.
+    """
+    time = F.hour(_col(c)) * 3600 + F.minute(_col(c)) * 60 + F.second(_col(c))
+    return F.unix_date(F.to_date(_col(c))).cast("bigint") * 86400 + time
+
+
 def standardize_type(c: Column | str) -> Column:
     """Standard type name: blanks removed, upper case, '-' made '_'."""
     return F.translate(F.upper(strip_blanks(c)), "-", "_")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from txnlake.functions.parsing import is_known_type, standardize_type, step_to_datetime
 from txnlake.jobs import sqltext as q
-from txnlake.operators import clean, landing_audit, profile, quality
+from txnlake.operators import activity, clean, landing_audit, profile, quality
 from txnlake.operators.fraud import fraud_by_type as _fraud_by_type
 from txnlake.plans.cleaning import clean_to_silver as _clean_to_silver
 from txnlake.plans.modelling import build_star, read_star
@@ -558,6 +558,49 @@ def explore_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def describe_landing_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A first look at the landed CSV files: guessed column types, and each column summarised as its type allows."""
+    path = f"{new_run_dir(spark, 'landing_csv')}/files"
+    write_landing_csv(read_table(spark, tables_dir, "txn_landing"), path, by_source=False)
+    typed, types = quality.with_inferred_types(read_landing_csv(spark, path))
+    typed = materialize(typed)
+    guessed = spark.createDataFrame(
+        [(c, i, t) for i, (c, t) in enumerate(types.items(), 1)], "column_name string, position int, inferred_type string"
+    )
+    texts = profile.describe_text(typed.select(*[F.col(c).cast("string") for c in types]), list(types))
+    numbers = activity.describe_numeric(typed.select(*[F.col(c).try_cast("double").alias(c) for c in types]), list(types))
+    is_text = F.col("inferred_type") == "string"
+    # One row per column on every side.
+    return guessed.join(F.broadcast(texts), "column_name").join(F.broadcast(numbers.drop("count")), "column_name").select(
+        "column_name", "position", "inferred_type", F.col("count").alias("present"),
+        *[F.when(is_text, F.col(c)).alias(c) for c in ("distinct_values", "top", "freq")],
+        *[F.when(~is_text, F.col(c)).alias(c) for c in _NUMBER_STATS],
+    )
+
+
+_NUMBER_STATS = ["mean", "std", "min", "p25", "p50", "p75", "max"]
+
+
+def _describe_landing_csv_sql() -> str:
+    parts = []
+    for i, c in enumerate(LEDGER_COLUMNS, 1):
+        parts.append(f"""SELECT '{c}' AS column_name, {i}::INT AS position, kind AS inferred_type, present,
+            CASE WHEN kind = 'string' THEN texts END AS distinct_values, CASE WHEN kind = 'string' THEN top END AS top,
+            CASE WHEN kind = 'string' THEN freq END AS freq, {", ".join(f"CASE WHEN kind <> 'string' THEN {s} END AS {s}" for s in _NUMBER_STATS)}
+        FROM (SELECT count(v) AS present, count(DISTINCT v) AS texts,
+                CASE WHEN count(v) = 0 THEN 'string' WHEN bool_and({q.whole("v")} IS NOT NULL) THEN 'bigint'
+                    WHEN bool_and({q.is_decimal("v")}) THEN 'double' ELSE 'string' END AS kind,
+                avg(n) AS mean, stddev_samp(n) AS std, min(n) AS min, quantile_cont(n, 0.25) AS p25, quantile_cont(n, 0.5) AS p50,
+                quantile_cont(n, 0.75) AS p75, max(n) AS max
+              FROM (SELECT v, TRY_CAST({q.trim("v")} AS DOUBLE) AS n FROM (SELECT nullif("{c}", '') AS v FROM txn_landing) WHERE v IS NOT NULL)),
+            (SELECT max(v) AS top, max(n) AS freq FROM (SELECT v, count(*) AS n FROM (SELECT nullif("{c}", '') AS v FROM txn_landing)
+                WHERE v IS NOT NULL GROUP BY v ORDER BY n DESC, v LIMIT 1))""")
+    return "\nUNION ALL\n".join(parts)
+
+
+DESCRIBE_LANDING_CSV_SQL = _describe_landing_csv_sql()
+
+
 def landing_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed rows written as one CSV file per landing file and read back, every text unchanged."""
     path = f"{new_run_dir(spark, 'landing_csv')}/files"

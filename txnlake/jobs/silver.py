@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnlake.functions.parsing import standardize_type
+from txnlake.functions.parsing import clock_seconds
 from txnlake.jobs import sqltext as q
 from txnlake.operators import activity, clean, fraud
 from txnlake.operators.fraud import money_sum
@@ -409,24 +409,15 @@ def account_first_fraud_lead_time(spark: SparkSession, tables_dir: str) -> DataF
     A mule that cashes out what a fraudulent transfer brought it is no victim of that.
     """
     rows = _silver(spark, tables_dir).select("type", "name_orig", "name_dest", "is_fraud", "datetime")
-    fraud = rows.where("is_fraud").withColumn("type", standardize_type("type"))
-    mules = materialize(
-        fraud.where("type = 'TRANSFER'").groupBy(F.col("name_dest").alias("mule")).agg(F.min("datetime").alias("paid"))
-    )
-    # Without a match, or a time to compare, the fraud stays a theft.
-    thefts = fraud.where("name_orig is not null").join(
-        mules,
-        (F.col("type") == "CASH_OUT") & (F.col("name_orig") == F.col("mule")) & (F.col("paid") <= F.col("datetime")),
-        "left_anti",
-    )
-    victims = materialize(thefts.groupBy(F.col("name_orig").alias("account_code")).agg(F.min("datetime").alias("first_fraud")))
+    robbed = fraud.thefts(rows).where("name_orig is not null").groupBy(F.col("name_orig").alias("account_code"))
+    victims = materialize(robbed.agg(F.min("datetime").alias("first_fraud")))
     seen = rows.select(F.explode(F.array("name_orig", "name_dest")).alias("account_code"), "datetime")
     first = seen.join(victims.select("account_code"), "account_code", "left_semi").groupBy("account_code").agg(
         F.min("datetime").alias("first_seen")
     )
     return victims.join(first, "account_code").select(
         "account_code", "first_seen", "first_fraud",
-        F.timestamp_diff("HOUR", "first_seen", "first_fraud").cast("bigint").alias("lead_hours"),
+        F.floor((clock_seconds("first_fraud") - clock_seconds("first_seen")) / 3600).alias("lead_hours"),
     )
 
 

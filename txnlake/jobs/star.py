@@ -297,7 +297,8 @@ def write_silver_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     silver = _silver(spark, tables_dir)
     path = f"{new_run_dir(spark, 'silver_by_day')}/txn_silver"
     write_partitions(silver.withColumn("day", F.to_date("datetime")), path, ["day"])
-    stored = spark.read.parquet(path)
+    # Without any day the folder's name alone would not tell its type.
+    stored = spark.read.schema(f"{silver.columns[0]} {silver.dtypes[0][1]}, day date").parquet(path)
     return stored.groupBy("day").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
 
 

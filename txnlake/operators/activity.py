@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnlake.functions.parsing import ntz_literal, standardize_type
+from txnlake.functions.parsing import clock_seconds, ntz_literal, standardize_type
 from txnlake.operators.fraud import EPOCH, count_where, money_sum
 from txnlake.operators.quantiles import exact_quantiles, quantile_bounds
 from txnlake.session import materialize
@@ -85,9 +85,8 @@ def hourly_series(silver: DataFrame) -> DataFrame:
     the numbers between them are made in parallel, so one far-off timestamp gives a
     long series but no large row.
     """
-    hour = F.date_trunc("hour", "datetime").cast("timestamp_ntz")
     rows = silver.where(F.col("datetime").isNotNull())
-    hourly = materialize(rows.groupBy(F.timestamp_diff("HOUR", ntz_literal(EPOCH), hour).alias("id")).agg(
+    hourly = materialize(rows.groupBy(F.floor(clock_seconds("datetime") / 3600).alias("id")).agg(
         F.count(F.lit(1)).cast("bigint").alias("transactions"),
         money_sum("amount").alias("total_amount"),
         count_where(F.col("is_fraud")).alias("frauds"),

@@ -7,8 +7,9 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnlake.functions.parsing import ntz_literal, standardize_type
+from txnlake.functions.parsing import clock_seconds, standardize_type
 from txnlake.schemas import SUM_MONEY
+from txnlake.session import materialize
 
 EPOCH = _dt.datetime(1970, 1, 1)
 
@@ -75,7 +76,7 @@ def transfer_cashout_pairs(silver: DataFrame, within_hours: int = 24) -> DataFra
     keys never match.
     """
     std = standardize_type("type")
-    hours = F.timestamp_diff("HOUR", ntz_literal(EPOCH), F.date_trunc("hour", "datetime").cast("timestamp_ntz"))
+    hours = F.floor(clock_seconds("datetime") / 3600)
     period = F.floor(hours / F.lit(within_hours))
     t = silver.where(std == "TRANSFER").select(
         F.col("name_orig").alias("victim"), F.col("name_dest").alias("mule"),
@@ -121,9 +122,7 @@ def prior_activity(
         .agg(F.count(F.lit(1)).alias("__n"), F.sum(amount).alias("__amt"))
     )
     # Seconds on the zone-free clock: the distance between two instants.
-    per_instant = per_instant.withColumn(
-        "__t", F.timestamp_diff("SECOND", ntz_literal(EPOCH), F.col(time))
-    )
+    per_instant = per_instant.withColumn("__t", clock_seconds(time))
     w = Window.partitionBy(account).orderBy("__t").rangeBetween(-hours * 3600, -1)
     totals = per_instant.select(
         F.col(account).alias("__acct"), F.col(time).alias("__time"),
@@ -141,6 +140,21 @@ def prior_activity(
     })
 
 
+def thefts(silver: DataFrame) -> DataFrame:
+    """Fraudulent rows that take money from its owner.
+
+    A mule that cashes out what a fraudulent transfer brought it, then or earlier, robs nobody.
+    """
+    fraud = silver.where("is_fraud")
+    kind = standardize_type("type")
+    mules = materialize(
+        fraud.where(kind == "TRANSFER").groupBy(F.col("name_dest").alias("__mule")).agg(F.min("datetime").alias("__paid"))
+    )
+    # Without a match, or a time to compare, the fraud stays a theft.
+    by_mule = (kind == "CASH_OUT") & (F.col("name_orig") == F.col("__mule")) & (F.col("__paid") <= F.col("datetime"))
+    return fraud.join(mules, by_mule, "left_anti")
+
+
 def fraud_features(silver: DataFrame) -> DataFrame:
     """Per-row fraud features from the row itself and its sender's previous 24 hours."""
     with_prior = prior_activity(silver)

@@ -12,10 +12,11 @@ carries as much weight as the legitimate one.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -25,6 +26,8 @@ from pyspark.sql import functions as F
 from txnlake.functions.parsing import ntz_literal, standardize_type_sql
 from txnlake.schemas import KNOWN_TYPES
 
+# Start of the period on which candidate models are compared.
+VALIDATION_START = _dt.datetime(2025, 1, 19, 0, 0, 0)
 # Start of the test period: rows at or after it are held out.
 TEST_START = _dt.datetime(2025, 1, 25, 0, 0, 0)
 # A row is predicted fraud when its score reaches this value.
@@ -79,12 +82,21 @@ def _weighted(train: DataFrame) -> DataFrame:
     )
 
 
-def fit_fraud_model(train: DataFrame, seed: int = 11) -> PipelineModel:
+def _classifier(kind: str, seed: int):
+    columns = {"labelCol": "label", "featuresCol": "features", "weightCol": "weight", "seed": seed}
+    if kind == "random_forest":
+        return RandomForestClassifier(numTrees=60, maxDepth=8, **columns)
+    return GBTClassifier(maxIter=20, maxDepth=5, stepSize=0.1, **columns)
+
+
+def fit_fraud_model(train: DataFrame, kind: str = "boosted_trees", seed: int = 11) -> PipelineModel:
+    """A model of ``kind`` "boosted_trees" or "random_forest"; ``train`` must have a row that can be scored."""
+    if train.where(SCORABLE).isEmpty():
+        raise ValueError("no labelled row before the test period has the values that a fraud model learns from")
     stages = [
         SQLTransformer(statement=_feature_sql()),
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
-        GBTClassifier(labelCol="label", featuresCol="features", weightCol="weight",
-                      maxIter=20, maxDepth=5, stepSize=0.1, seed=seed),
+        _classifier(kind, seed),
     ]
     return Pipeline(stages=stages).fit(_weighted(train))
 
@@ -113,15 +125,19 @@ class Evaluation:
     area_under_pr: float | None
 
 
-def evaluate(model: PipelineModel, test: DataFrame) -> Evaluation:
-    scored = model.transform(test).withColumn("label", F.col("is_fraud").cast("double"))
+def evaluate(model: PipelineModel | None, test: DataFrame) -> Evaluation:
+    """Rows, frauds and area under the precision-recall curve; rows that can't be scored rank last.
+
+    Without a model, or frauds and other rows to tell apart, there is no area.
+    """
     counts = test.agg(F.count(F.lit(1)).alias("n"), F.count_if("is_fraud").alias("f")).first()
     n, f = int(counts["n"]), int(counts["f"] or 0)
     aupr = None
-    if f > 0 and n > f:
-        aupr = BinaryClassificationEvaluator(
-            labelCol="label", rawPredictionCol="probability", metricName="areaUnderPR"
-        ).evaluate(scored)
+    if model is not None and f > 0 and n > f:
+        scored = score(model, test).select(
+            F.col("is_fraud").cast("double").alias("label"), F.coalesce("fraud_score", F.lit(0.0)).alias("fraud_score")
+        )
+        aupr = BinaryClassificationEvaluator(rawPredictionCol="fraud_score", metricName="areaUnderPR").evaluate(scored)
     return Evaluation(n, f, aupr)
 
 
@@ -146,3 +162,29 @@ def threshold_table(model: PipelineModel, test: DataFrame,
         F.when(F.col("predicted") > 0, F.col("true_positives") / F.col("predicted")).alias("precision"),
         F.when(F.col("__frauds") > 0, F.col("true_positives") / F.col("__frauds")).alias("recall"),
     )
+
+
+@dataclass(frozen=True)
+class Candidate:
+    """A fitted model (None without frauds to learn from) and how it does on the two later periods."""
+
+    kind: str
+    model: PipelineModel | None
+    validation: Evaluation
+    test: Evaluation
+
+
+def compare_models(silver: DataFrame, kinds: Sequence[str] = ("random_forest", "boosted_trees")) -> list[Candidate]:
+    """Candidates fitted before VALIDATION_START, the one with the highest validation area first.
+
+    The test period only shows how they would have done; it plays no part in the order.
+    """
+    before, test = labelled(silver)
+    start = ntz_literal(VALIDATION_START)
+    train, validation = before.where(F.col("datetime") < start), before.where(F.col("datetime") >= start)
+    learnable = not train.where(F.col("is_fraud")).where(SCORABLE).isEmpty()
+    found = []
+    for kind in kinds:
+        model = fit_fraud_model(train, kind) if learnable else None
+        found.append(Candidate(kind, model, evaluate(model, validation), evaluate(model, test)))
+    return sorted(found, key=lambda c: -1.0 if c.validation.area_under_pr is None else c.validation.area_under_pr, reverse=True)

@@ -89,6 +89,8 @@ def stable_kmeans(points: DataFrame, cols: list[str], k: int = 5, seed: int = 7)
     vec = materialize(VectorAssembler(inputCols=cols, outputCol="__features").transform(points))
     n_distinct = points.select(*cols).distinct().limit(k).count()
     k_eff = max(1, min(k, n_distinct))
+    if k_eff == 1:
+        return vec.drop("__features").withColumn("segment", F.lit(0))
     # Let MLlib iterate to a fixed point; the Lloyd steps below then only confirm it
     # (or finish the job when MLlib stops at its iteration limit).
     model = KMeans(k=k_eff, seed=seed, maxIter=200, tol=0.0, featuresCol="__features",

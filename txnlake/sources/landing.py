@@ -50,12 +50,17 @@ _CSV = {
 }
 
 
-def write_landing_csv(landing: DataFrame, path: str) -> None:
-    """Write the ledger texts as CSV, one file per ``source_file`` in a folder of that name."""
-    (
-        landing.select(*CSV_SCHEMA.fieldNames(), "source_file").repartition("source_file")
-        .write.options(**_CSV, emptyValue='""').partitionBy("source_file").csv(path)
-    )
+def write_landing_csv(landing: DataFrame, path: str, by_source: bool = True) -> None:
+    """Write the ledger texts as CSV, one file per ``source_file`` in a folder of that name.
+
+    Without ``by_source`` the files are as Spark divides the rows.
+    """
+    options = {**_CSV, "emptyValue": '""'}
+    if not by_source:
+        landing.select(*CSV_SCHEMA.fieldNames()).write.options(**options).csv(path)
+        return
+    rows = landing.select(*CSV_SCHEMA.fieldNames(), "source_file").repartition("source_file")
+    rows.write.options(**options).partitionBy("source_file").csv(path)
 
 
 def read_landing_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -67,7 +72,10 @@ def read_landing_csv(spark: SparkSession, path: str) -> DataFrame:
     found = spark.read.text(path)
     header = ",".join(CSV_SCHEMA.fieldNames())
     # Spark compares headers with the schema, but takes other letter case for equal.
-    if not found.where((F.lower("value") == header.lower()) & (F.col("value") != header)).isEmpty():
+    # Only a file's first line counts: a data row may hold any text.
+    lines = found.select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("at"))
+    alike = lines.where(F.lower("value") == header.lower()).groupBy("file_path").agg(F.min_by("value", "at").alias("first"))
+    if not alike.where(F.col("first") != header).isEmpty():
         raise LayoutError(f"a header under {path} differs in letter case from {header}")
     schema = CSV_SCHEMA
     if "source_file" in found.columns:
