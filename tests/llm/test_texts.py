@@ -117,7 +117,8 @@ def test_every_toxic_passage_counts():
     ]))]
     assert [(a, b) for a, b, _ in twice] == [(0, 3), (203, 206)]
     assert (603, 606) in [(a, b) for a, b, _ in late]
-    assert [(a, round(e, 6)) for a, b, e in again] == [(200, round(12 - math.log(206), 6))] or again[0][2] < 12
+    # Three first uses at 4.0 each, and three repeats that count as unseen words at -0.7.
+    assert [(a, b) for a, b, _ in again] == [(200, 206)] and again[0][2] == pytest.approx(9.9 - math.log(206))
 
 
 def test_blank_runs_of_any_length_are_counted():
