@@ -6,6 +6,7 @@ import re
 import string
 import zlib
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from txnlake.llm import lm
 from txnlake.llm import texts as texts_module
 from txnlake.llm.lm import score_texts
 from txnlake.llm.pieces import ChunkTable, digests, encode_texts
@@ -162,26 +164,40 @@ def test_classifiers_without_labels_give_the_same_score_to_all(spark):
         assert {r.score for r in scored.collect()} == {0.5}
 
 
-@pytest.mark.parametrize("frequent", [500_000, 20])
-def test_language_model_scores(spark, monkeypatch, frequent):
-    from txnlake.llm import lm
-
+@pytest.mark.parametrize("frequent", [500_000, 20, 1])
+def test_language_model_equals_counting_everything(spark, monkeypatch, frequent):
     monkeypatch.setattr(lm, "FREQUENT", frequent)
+    learned = []
+    learn = lm.learn_mixture
+    monkeypatch.setattr(lm, "learn_mixture", lambda cells, uniform: learned.append((cells, learn(cells, uniform))) or learned[0][1])
     random = np.random.default_rng(2)
     texts = [" ".join(random.choice(["A", "b", "c d", f"w{i % 9}", f"v{i}"], 30)) for i in range(80)] + ["", None, "b", "b"]
-    docs = docs_of(spark, texts)
-    rows = {r.id: r for r in score_texts(docs, hash_part("doc_id", 7) != 2, one_in=2).collect()}
-    tokens = [[*words(t), None] for t in texts]
-    seen = Counter(w for i, t in enumerate(tokens) if zlib.crc32(str(i).encode()) % 7 != 2 for w in t)
-    total = sum(seen.values())
+    rows = {r.id: r for r in score_texts(docs_of(spark, texts), hash_part("doc_id", 7) != 2).collect()}
+    tokens = [["", *words(t), ""] for t in texts]
+    training = [t for i, t in enumerate(tokens) if zlib.crc32(str(i).encode()) % 7 != 2]
+    seen = Counter(w for t in training for w in t[1:])
+    pairs = Counter(p for t in training for p in pairwise(t))
+    total, (cells, mixture) = sum(seen.values()), learned[0]
+    assert cells["n"].sum() == total  # the mixture is learned from every occurrence
     for i, t in enumerate(tokens):
-        base = sum(math.log10((seen[w] + 1) / (total + len(seen) + 1)) for w in t)
-        assert (rows[i].n_tokens, rows[i].n_known, rows[i].train_tokens) == (len(t), sum(seen[w] > 0 for w in t), total)
-        assert rows[i].base_score == pytest.approx(base)
-        assert -300 * len(t) < rows[i].score < 0
+        base = sum(math.log10((seen[w] + 1) / (total + len(seen) + 1)) for w in t[1:])
+        score = 0.0
+        for h, w in pairwise(t):
+            shares = 1 / (len(seen) + 1), seen[w] / total, pairs[h, w] / max(seen[h], 1)
+            score += math.log10(np.dot(mixture.weights[seen[h].bit_length()], shares))
+        assert (rows[i].n_tokens, rows[i].n_known, rows[i].train_tokens) == (len(t) - 1, sum(seen[w] > 0 for w in t[1:]), total)
+        assert (rows[i].base_score, rows[i].score) == (pytest.approx(base), pytest.approx(score))
     held = [i for i in rows if zlib.crc32(str(i).encode()) % 7 == 2]
     assert sum(rows[i].score for i in held) > sum(rows[i].base_score for i in held) * 1.05
 
 
+def test_language_model_takes_empty_tables_long_texts_and_repeated_rows(spark):
+    assert score_texts(docs_of(spark, ["a"]).where("false"), F.lit(True)).count() == 0
+    long = "the same few words again " * 200_000
+    docs = docs_of(spark, [long, "the end"]).withColumn("id", F.lit("x"))
+    found = score_texts(docs.union(docs.where("doc_id = 1")), F.lit(True)).collect()
+    assert sorted((r.id, r.n_tokens) for r in found) == [(0, 1_000_001), (1, 3), (1, 3)]
+
+
 def test_tokenizers_are_found_by_environment():
     assert os.path.exists(tokenizer_file("piece_bpe_32k.model"))
