@@ -6,6 +6,7 @@ import itertools
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_copies
 from tests.llm.test_texts import docs_of, words
@@ -14,7 +15,7 @@ from txnlake.llm.decontamination import leaked_items, without_leaks
 from txnlake.llm.fingerprints import edited_fingerprints, shared_passages
 from txnlake.llm.jaccard import alike_groups, link
 from txnlake.llm.licenses import scan_licenses
-from txnlake.llm.urls import host_reputation, judge_urls
+from txnlake.llm.urls import host_reputation, judge_urls, registered_domain
 
 
 def near_copies(seed, n=60):
@@ -183,7 +184,8 @@ def test_url_rules_and_reputation(spark):
     seen = [("spam.example.org", 1)] * 40 + [("fine.example.org", 0)] * 60 + [("new.example.org", 1), ("x", None)]
     reputation = host_reputation(spark.createDataFrame(seen, "host string, outcome int"))
     rates = {r.host: r.rate for r in reputation.collect()}
-    assert rates["fine.example.org"] < rates["new.example.org"] < rates["spam.example.org"] and "x" not in rates
+    assert rates["fine.example.org"] < rates["new.example.org"] < rates["spam.example.org"]
+    assert 0 < rates["x"] < 1  # its only page has no label, so the overall rate counts
     found = {r.id: (r.host, r.path, r.rule, r.verdict) for r in judge_urls(pages, reputation).collect()}
     assert found == {
         0: ("a.example.net", "/en/1", "example.net/en/", "allow"), 1: ("example.net", "/fr/", "net/", "block"),
@@ -194,6 +196,30 @@ def test_url_rules_and_reputation(spark):
     }
 
 
+def test_sites_under_one_registry_are_judged_apart(spark):
+    hosts = ["a.bad.co.uk", "good.co.uk:80", "10.0.0.1", "10.1.0.1:8080", "x.example.com", "uk", "", "co.uk", "new.bad.co.uk"]
+    domains = spark.createDataFrame([(h,) for h in hosts], "host string").select("host", registered_domain(F.col("host")).alias("d"))
+    assert [r.d for r in domains.collect()] == ["bad.co.uk", "good.co.uk", "10.0.0.1", "10.1.0.1", "example.com", "uk", "", "co.uk", "bad.co.uk"]
+    seen = [("a.bad.co.uk", 1)] * 60 + [("good.co.uk", 0)] * 60 + [("new.bad.co.uk", None), ("new.good.co.uk", None)]
+    rates = {r.host: r.rate for r in host_reputation(spark.createDataFrame(seen, "host string, outcome int")).collect()}
+    assert rates["new.good.co.uk"] < 0.3 < 0.7 < rates["new.bad.co.uk"]
+
+
+def test_usual_license_headers_are_told_apart(spark):
+    headers = {
+        "// SPDX-License-Identifier: MIT": "MIT",
+        "# SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0-or-later",
+        " * Licensed under the MIT License. See LICENSE in the project root for license information.": "MIT",
+        "                   GNU LESSER GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007": "LGPL-3.0",
+        "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007": "GPL-3.0",
+        "                    GNU GENERAL PUBLIC LICENSE\n                       Version 2, June 1991": "GPL-2.0",
+        "The license of a car is general and public": None,
+    }
+    files = spark.createDataFrame([(f"{i}/x", text) for i, text in enumerate(headers)], "path string, text string")
+    found = {r.path: r.license for r in scan_licenses(files).collect()}
+    assert [found[f"{i}/x"] for i in range(len(headers))] == list(headers.values())
+
+
 def test_licenses_are_found_and_inherited(spark):
     text = "Words of its own about this and that\nmore words"
     files = [

@@ -15,14 +15,32 @@ from txnlake.llm.texts import stored
 #: (licence, notice): short notices as they stand in file headers and first lines of licence files.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License"),
     ("Apache-2.0", "Apache License Version 2.0, January 2004"),
     ("MIT", "Released under the MIT License"),
+    ("MIT", "The MIT License (MIT)"),
+    ("MIT", "Licensed under the MIT License. See LICENSE in the project root for license information."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
     ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    # The title is that of all versions; a line with the older one's date wins the tie.
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE"),
+    ("GPL-2.0", "Version 2, June 1991"),
+    ("GPL-3.0", "it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE"),
+    ("LGPL-3.0", "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the GNU General Public License"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
 )
+#: Licences that a line of the form ``SPDX-License-Identifier: <licence>`` may name.
+SPDX_NAMES = (
+    "Apache-2.0", "MIT", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later",
+    "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-NC-4.0",
+)
 #: Names of files that hold a folder's licence.
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)(\..*)?$"
 
@@ -86,7 +104,7 @@ def detect_licenses(files: DataFrame, notices: DataFrame, least: float = 0.7) ->
         .join(lengths, ["path", "line"]).join(sizes, ["license", "notice"])
         .withColumn("similarity", F.col("dot") / (F.col("line_length") * F.col("length")))
         .where(F.col("similarity") >= least)
-        .groupBy("path").agg(F.min_by(F.struct("license", "similarity"), F.struct(-F.col("similarity"), "license")).alias("best"))
+        .groupBy("path").agg(F.min_by(F.struct("license", "similarity"), F.struct(-F.round("similarity", 9), "license")).alias("best"))
         .select("path", "best.license", "best.similarity")
     )
 
@@ -99,7 +117,9 @@ def scan_licenses(files: DataFrame, notices: DataFrame | None = None, least: flo
     without any licence have nulls, as has a null path.
     """
     if notices is None:
-        notices = files.sparkSession.createDataFrame(NOTICES, "license string, notice string")
+        notices = files.sparkSession.createDataFrame(
+            [*NOTICES, *((name, f"SPDX-License-Identifier: {name}") for name in SPDX_NAMES)], "license string, notice string"
+        )
     own = stored(detect_licenses(files, notices, least), "own")
     name = F.regexp_extract("path", r"([^/]*)$", 1)
     holders = own.where(name.rlike(LICENSE_FILE)).groupBy(_folder(F.col("path")).alias("above")).agg(

@@ -27,6 +27,9 @@ RULES = (
     ("allow", "org/fr/"),
 )
 
+#: Labels that registries put before a country's own, as in co.uk: together they are one suffix.
+SECOND_LEVEL = ("ac", "co", "com", "edu", "go", "gob", "gov", "mil", "ne", "net", "nom", "or", "org", "sch")
+
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
@@ -41,6 +44,22 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, _PARTS, 2), F.lit(""))
 
 
+def registered_domain(host: Column) -> Column:
+    """The part of a host that its owner registered: ``a.b.co.uk`` gives ``b.co.uk``.
+
+    Ports and a dot at the end don't count.  An IP address is a domain of its own.
+    """
+    name = F.regexp_replace(host, r"\.?(:\d*)?$", "")
+    address = name.rlike(r"^(\d+\.){3}\d+$|^\[")
+    registry = name.rlike(rf"(^|\.)({'|'.join(SECOND_LEVEL)})\.[a-z][a-z]$")
+    return F.when(address, name).when(registry, F.substring_index(name, ".", -3)).otherwise(F.substring_index(name, ".", -2))
+
+
+def domain_suffix(domain: Column) -> Column:
+    """What follows the first label of a registered domain; IP addresses share an empty one."""
+    return F.when(domain.rlike(r"^(\d+\.){3}\d+$|^\["), "").otherwise(F.regexp_replace(domain, r"^[^.]*\.", ""))
+
+
 def page_outcome(html: Column) -> Column:
     """1 for a page of junk, 0 for prose, null for an empty page.
 
@@ -60,7 +79,7 @@ def _strength(groups: DataFrame) -> float:
     over n is p(1-p)(1 + (n-1)r) on average; the weight is 1/r - 1.
     """
     spread = F.col("prior") * (1 - F.col("prior"))
-    seen, expected, room = groups.agg(
+    seen, expected, room = groups.where("n > 0").agg(
         F.sum(F.pow(F.col("bad") - F.col("n") * F.col("prior"), 2) / F.col("n")),
         F.sum(spread),
         F.sum(spread * (F.col("n") - 1)),
@@ -80,17 +99,14 @@ def _posterior(groups: DataFrame) -> DataFrame:
 def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
     """(host, n, bad, rate, lower_bound) from ``outcomes`` (host, outcome 0/1 or null).
 
-    Unlabelled pages don't count.  A host's registered domain is its last two labels
-    and its suffix the last one; a host without a dot stands for all three.
+    Unlabelled pages don't count, but their hosts get what their domain's pages say.
+    A host without a dot is its own domain and suffix.
     """
-    counted = outcomes.where(F.col("outcome").isNotNull()).groupBy("host").agg(
-        F.count("outcome").alias("n"), F.sum("outcome").alias("bad")
-    )
-    hosts = stored(
-        counted.withColumn("domain", F.substring_index(F.regexp_replace("host", r":\d*$", ""), ".", -2))
-        .withColumn("suffix", F.substring_index("domain", ".", -1)),
-        "hosts",
+    counted = outcomes.where(F.col("host").isNotNull()).groupBy("host").agg(
+        F.count("outcome").alias("n"), F.coalesce(F.sum("outcome"), F.lit(0)).alias("bad")
     )
+    domains_known = counted.withColumn("domain", registered_domain(F.col("host")))
+    hosts = stored(domains_known.withColumn("suffix", domain_suffix(F.col("domain"))), "hosts")
     n, bad = hosts.agg(F.sum("n"), F.sum("bad")).first()
     overall = ((bad or 0) + 0.5) / ((n or 0) + 1)
 
@@ -119,7 +135,7 @@ def judge_urls(
     """(id, host, path, rule, verdict, bad_bound) for every row of ``pages``.
 
     The longest rule that fits decides.  Elsewhere a host is blocked if the lower
-    bound of its bad rate exceeds ``max_bad``; hosts without reputation are allowed.
+    bound of its bad rate exceeds ``max_bad``; hosts missing in ``reputation`` are allowed.
     A null or malformed URL has an empty host and path and is judged by reputation
     like any other.  Repeated rows are kept.
     """
