@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from corpus_pipeline import drop_copies
 from tests.llm.test_texts import docs_of, words
 from txnlake.llm import jaccard
@@ -15,6 +16,7 @@ from txnlake.llm.decontamination import leaked_items, without_leaks
 from txnlake.llm.fingerprints import edited_fingerprints, shared_passages
 from txnlake.llm.jaccard import alike_groups, link
 from txnlake.llm.licenses import scan_licenses
+from txnlake.llm.texts import stored
 from txnlake.llm.urls import host_reputation, judge_urls, registered_domain
 
 
@@ -231,3 +233,32 @@ def test_licenses_are_found_and_inherited(spark):
         "a/LICENSE": ("Apache-2.0", None), "a/b/c/x.py": ("Apache-2.0", "a/"), "a/b/d/y.py": ("MIT", None), "a/b/d/LICENSE": ("GPL-3.0", None),
         "a/b/d/e/z.py": ("GPL-3.0", "a/b/d/"), "ab/x.py": (None, None), "top.py": (None, None), "n.py": (None, None),
     }
+
+
+def test_every_pipeline_stage_keeps_clean_documents(spark, tmp_path):
+    # Made-up texts: prose, the same with symbols for poor ones and with a slur's stand-in for toxic ones.
+    random = np.random.default_rng(7)
+    vocabulary = [f"{a}{b}" for a in ("stone", "river", "light", "house", "green", "winter") for b in ("s", "ed", "ing", "ful", "ward", "like")]
+    texts = [" ".join(random.choice(vocabulary, 60)) for _ in range(300)]
+    poor = {i for i in range(300) if i % 10 == 3}
+    toxic = {i for i in range(300) if i % 10 == 6}
+    for i in poor:
+        texts[i] = texts[i].replace(" ", " %%$# | ")
+    for i in toxic:
+        texts[i] += " vile zork filth" * 4
+    item = " ".join(random.choice(vocabulary, 30))
+    texts[0], texts[1] = f"{texts[0]} {item} {texts[1]}", texts[2]
+    rows = [(i, t, "x") for i, t in enumerate(texts)] + [(None, None, "y")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, text_key string")
+    labels = spark.createDataFrame([(i, int(i not in poor), int(i in toxic)) for i in range(300)], "doc_id bigint, quality int, toxic int")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    left = set(range(300))
+    for (_, stage), gone in zip(corpus_pipeline.STAGES[:-1], (toxic, poor, {2}, {0}), strict=True):
+        docs = stored(stage(spark, docs, str(tmp_path)), "kept")
+        left -= gone
+        assert docs.columns == ["doc_id", "text", "text_key"]
+        assert {r.doc_id for r in docs.collect()} - {None} == left
+    encoded = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
+    assert {r.doc_id for r in encoded.collect()} - {None} == left

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnlake.llm.texts import documents, hash_part, map_texts
+from txnlake.llm.texts import documents, hash_part, map_texts, stored
 
 PIECE = 1024
 #: Bytes of every compressed piece that hold no content.
@@ -80,7 +80,8 @@ class QualityModel:
 
     def measures(self, texts: list[str]) -> np.ndarray:
         """Two numbers per text: the bytes that the good dictionary saves over the bad one, per byte
-        of text, and the logarithm of the compressed share, which is low where a text repeats itself."""
+        of text, and the logarithm of the compressed share, which is low where a text repeats itself:
+        both dictionaries do equally well there, so their difference says nothing."""
         import zstandard
 
         bad, good = (
@@ -122,7 +123,7 @@ def train_quality(
     sample = labelled_sample(labels, label, max_docs, id_col).withColumn(
         "fitted", F.pmod(F.xxhash64(F.lit("calibration"), id_col), F.lit(4)) == 0
     )
-    texts = docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(sample), id_col)
+    texts = stored(docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(sample), id_col), "labelled_texts")
 
     def cut(ids: pa.Array, rows: pa.Array) -> Iterator[pa.RecordBatch]:
         for i, text in zip(ids.to_pylist(), rows.to_pylist()):
@@ -131,23 +132,22 @@ def train_quality(
             )
 
     pieces = map_texts(texts.where(~F.col("fitted")), cut, "label bigint, piece binary", "label")
-    chosen = [
-        [bytes(r.piece) for r in pieces.where(F.col("label") == y).orderBy(F.xxhash64("piece"), "piece")
-         .limit(max_pieces).collect()]
-        for y in (0, 1)
-    ]
-    model = QualityModel((_dictionary(chosen[0], dictionary_bytes), _dictionary(chosen[1], dictionary_bytes)),
-                         Calibration((0.0, 0.0), 0.0))
-    seen = _measures(texts.where(F.col("fitted")), model, "label").toPandas()
-    return replace(model, calibration=Calibration.fit(seen[["difference", "share"]], seen["id"].to_numpy()))
-
-
-def _measures(docs: DataFrame, model: QualityModel, id_col: str, text_col: str = "text") -> DataFrame:
-    def work(ids: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
-        difference, share = model.measures(texts.to_pylist()).T
-        yield pa.RecordBatch.from_arrays([ids, pa.array(difference), pa.array(share)], ["id", "difference", "share"])
+    found = {r.label: r["count"] for r in pieces.groupBy("label").count().collect()}
+
+    def dictionary(y: int) -> bytes:
+        # Only a few more pieces than wanted are sorted and sent, however many partitions they come from.
+        share = math.ceil(1.2 * max_pieces / max(found.get(y, 0), 1) * 1000)
+        some = pieces.where((F.col("label") == y) & (F.pmod(F.xxhash64("piece", F.lit("share")), F.lit(1000)) < share))
+        return _dictionary([bytes(r.piece) for r in some.orderBy(F.xxhash64("piece"), "piece").limit(max_pieces).collect()], dictionary_bytes)
+
+    model = QualityModel((dictionary(0), dictionary(1)), Calibration((0.0, 0.0), 0.0))
+
+    def work(ids: pa.Array, rows: pa.Array) -> Iterator[pa.RecordBatch]:
+        difference, share = model.measures(rows.to_pylist()).T
+        yield pa.RecordBatch.from_arrays([ids, pa.array(difference), pa.array(share)], ["label", "difference", "share"])
 
-    return map_texts(docs, work, "id bigint, difference double, share double", id_col, text_col)
+    seen = map_texts(texts.where("fitted"), work, "label bigint, difference double, share double", "label").toPandas()
+    return replace(model, calibration=Calibration.fit(seen[["difference", "share"]], seen["label"].to_numpy()))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
