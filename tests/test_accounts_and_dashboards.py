@@ -112,6 +112,12 @@ def test_codes_are_repaired_like_comparing_all(spark):
         assert (row.edits, row.candidates, row.repaired_code) == (best, len(found), min(found) if len(found) == 1 else None)
 
 
+def test_index_of_shortened_codes_is_not_broadcast(spark):
+    stored = spark.createDataFrame([("C12",), ("C134",)], "account_code string")
+    plan = accounts.repair_codes(stored, stored)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") >= 3
+
+
 def test_snapshot_is_replaced_as_a_whole(spark, sf0001):
     base = f"{new_run_dir(spark, 'dashboards')}/snapshot"
     first = dashboards.dashboard_snapshot(spark, sf0001, base)
