@@ -2,6 +2,8 @@
 
 import hashlib
 import itertools
+import math
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ from txnlake.llm import jaccard
 from txnlake.llm.decontamination import leaked_items, without_leaks
 from txnlake.llm.fingerprints import edited_fingerprints, shared_passages
 from txnlake.llm.jaccard import alike_groups, link
-from txnlake.llm.licenses import scan_licenses
+from txnlake.llm.licenses import detect_licenses, scan_licenses
 from txnlake.llm.texts import stored
 from txnlake.llm.urls import host_reputation, judge_urls, registered_domain
 
@@ -222,6 +224,24 @@ def test_usual_license_headers_are_told_apart(spark):
     assert [found[f"{i}/x"] for i in range(len(headers))] == list(headers.values())
 
 
+def test_lines_are_compared_without_shuffling_their_terms(spark):
+    notices = spark.createDataFrame([("MIT", "Released under the MIT License")], "license string, notice string")
+    files = spark.createDataFrame([("a", "the the License MIT\nReleased under under the MIT License, own own words"), ("b", "the words")], "path string, text string")
+    found = detect_licenses(files, notices, 0.1)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(re.findall(r"Exchange hashpartitioning\((\w+)", plan)) == ["license", "path"]
+
+    lines = [("the", "the", "license", "mit"), ("released", "under", "under", "the", "mit", "license", "own", "own", "words"), ("the", "words")]
+    notice = ("released", "under", "the", "mit", "license")
+    def weight(term):
+        return math.log(4 / (sum(term in line for line in lines if term in notice) + 1)) + 1
+    def cosine(line):
+        x, y = ({t: terms.count(t) * weight(t) for t in terms} for terms in (notice, line))
+        return sum(x[t] * y.get(t, 0) for t in x) / math.hypot(*x.values()) / math.hypot(*y.values())
+    best = {r.path: r.similarity for r in found.collect()}
+    assert best == pytest.approx({"a": max(map(cosine, lines[:2])), "b": cosine(lines[2])})
+
+
 def test_licenses_are_found_and_inherited(spark):
     text = "Words of its own about this and that\nmore words"
     files = [

@@ -54,6 +54,18 @@ def _folder(path: Column) -> Column:
     return F.regexp_extract(path, r"(?s)^(.*/)?[^/]*$", 1)
 
 
+def _sum_of_squared_counts(terms: Column) -> Column:
+    """Sum over the distinct terms of how often each occurs, squared."""
+    start = F.struct(F.lit(None).cast("string").alias("last"), F.lit(0.0).alias("n"), F.lit(0.0).alias("total"))
+
+    def add(so_far: Column, term: Column) -> Column:
+        # A term's n-th occurrence raises its square by 2n - 1.
+        n = F.when(so_far.last == term, so_far.n + 1).otherwise(1.0)
+        return F.struct(term.alias("last"), n.alias("n"), (so_far.total + 2 * n - 1).alias("total"))
+
+    return F.aggregate(F.sort_array(terms), start, add, lambda end: end.total)
+
+
 def detect_licenses(files: DataFrame, notices: DataFrame, least: float = 0.7) -> DataFrame:
     """(path, license, similarity) of the files with a line at least ``least`` similar to a notice.
 
@@ -91,18 +103,22 @@ def detect_licenses(files: DataFrame, notices: DataFrame, least: float = 0.7) ->
                 telling.add(term)
     near = lines.where(F.arrays_overlap("terms", F.array(*(F.lit(t) for t in sorted(telling))).cast("array<string>")))
 
-    line_terms = near.select("path", "line", F.explode("terms").alias("term")).groupBy("path", "line", "term").count()
-    line_vectors = stored(
-        line_terms.join(weights, "term", "left").select("path", "line", "term", (F.col("count") * F.coalesce("weight", unseen)).alias("y")),
-        "lines",
+    # Each line is compared where it is read, so that texts and terms are never shuffled: a file's best notice is.
+    weight_of = F.create_map(*(F.lit(v) for r in weights.collect() for v in (r.term, r.weight))).cast("map<string,double>")
+    shared = F.transform(F.array_intersect("terms", wanted), lambda t: F.struct(
+        t.alias("term"), F.size(F.filter("terms", lambda u: u == t)).cast("double").alias("n"), weight_of[t].alias("weight")))
+    compared = near.select("path", shared.alias("shared"), _sum_of_squared_counts(F.col("terms")).alias("squares")).select(
+        "path", F.map_from_entries(F.transform("shared", lambda s: F.struct(s.term, s.n * s.weight))).alias("y"),
+        F.sqrt(F.aggregate("shared", F.col("squares") * unseen * unseen, lambda total, s:
+                           total + s.n * s.n * (s.weight * s.weight - unseen * unseen))).alias("line_length"),
+    )
+    known_vectors = vectors.groupBy("license", "notice").agg(
+        F.collect_list(F.struct("term", "x")).alias("x"), F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("length")
     )
-    lengths = line_vectors.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("y") * F.col("y"))).alias("line_length"))
-    sizes = vectors.groupBy("license", "notice").agg(F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("length"))
+    dot = F.aggregate("x", F.lit(0.0), lambda total, v: total + v.x * F.coalesce(F.col("y")[v.term], F.lit(0.0)))
     return (
-        line_vectors.join(vectors, "term").groupBy("path", "line", "license", "notice")
-        .agg(F.sum(F.col("x") * F.col("y")).alias("dot"))
-        .join(lengths, ["path", "line"]).join(sizes, ["license", "notice"])
-        .withColumn("similarity", F.col("dot") / (F.col("line_length") * F.col("length")))
+        compared.crossJoin(F.broadcast(known_vectors))
+        .select("path", "license", (dot / (F.col("line_length") * F.col("length"))).alias("similarity"))
         .where(F.col("similarity") >= least)
         .groupBy("path").agg(F.min_by(F.struct("license", "similarity"), F.struct(-F.round("similarity", 9), "license")).alias("best"))
         .select("path", "best.license", "best.similarity")
