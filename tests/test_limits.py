@@ -62,6 +62,13 @@ def test_csv_keeps_every_text(spark, tmp_path):
     assert Counter(map(tuple, read_landing_csv(spark, str(tmp_path / "out")).collect())) == Counter(rows)
 
 
+def test_large_tables_are_written_as_many_csv_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("txnlake.sources.landing.FILE_ROWS", 2)
+    write_landing_csv(landed(spark).coalesce(1), str(tmp_path / "out"), by_source=False)
+    assert len(list((tmp_path / "out").glob("*.csv"))) == 3
+    assert sorted(r.step for r in read_landing_csv(spark, str(tmp_path / "out")).collect()) == sorted(STEPS)
+
+
 @pytest.mark.parametrize("change", [str.upper, lambda h: h[5:], lambda h: h + ",more", lambda h: h.replace("type", "kind")])
 def test_csv_with_another_header_fails(spark, tmp_path, change):
     (tmp_path / "x.csv").write_text(change(",".join(LEDGER_COLUMNS)) + "\n" + ",".join("1" * 11) + "\n")

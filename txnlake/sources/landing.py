@@ -48,16 +48,18 @@ _EMPTY = "\x01empty\x01"
 _CSV = {
     "header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
 }
+#: A CSV file with line breaks in its fields is read by one task, so large tables are written as many files.
+FILE_ROWS = 100_000
 
 
 def write_landing_csv(landing: DataFrame, path: str, by_source: bool = True) -> None:
     """Write the ledger texts as CSV, one file per ``source_file`` in a folder of that name.
 
-    Without ``by_source`` the files are as Spark divides the rows.
+    Without ``by_source`` the files are as Spark divides the rows, with ``FILE_ROWS`` rows at most.
     """
     options = {**_CSV, "emptyValue": '""'}
     if not by_source:
-        landing.select(*CSV_SCHEMA.fieldNames()).write.options(**options).csv(path)
+        landing.select(*CSV_SCHEMA.fieldNames()).write.options(**options, maxRecordsPerFile=FILE_ROWS).csv(path)
         return
     rows = landing.select(*CSV_SCHEMA.fieldNames(), "source_file").repartition("source_file")
     rows.write.options(**options).partitionBy("source_file").csv(path)
