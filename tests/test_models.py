@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from txnlake.jobs import models
 from txnlake.operators import ml
+from txnlake.session import read_table
 
 
 def test_features_leave_out_the_fraud_flags():
@@ -30,3 +31,9 @@ def test_scores_are_probabilities_and_unscorable_rows_stay_null(spark, sf001):
     assert bad == 0
     assert scored.where("amount IS NULL AND fraud_score IS NOT NULL").count() == 0
     assert scored.where("fraud_score IS NOT NULL AND is_fraud_predicted <> (fraud_score >= 0.5)").count() == 0
+
+
+def test_rows_to_score_are_computed_once(spark, sf001):
+    silver = read_table(spark, sf001, "txn_silver")
+    scored = ml.score(ml.fit_fraud_model(ml.labelled(silver)[0]), silver)
+    assert scored._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 1

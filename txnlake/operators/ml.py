@@ -45,25 +45,24 @@ SCORABLE = "amount IS NOT NULL AND old_balance_orig IS NOT NULL AND new_balance_
 
 
 def _feature_sql() -> str:
-    types = ", ".join(
-        f"CAST({standardize_type_sql('type')} = '{t}' AS DOUBLE) AS type_{t.lower()}" for t in KNOWN_TYPES
-    )
-    return f"""
-SELECT *, {types},
-  CAST(amount AS DOUBLE) AS amount_d,
-  ln(1 + greatest(CAST(amount AS DOUBLE), 0)) AS log_amount,
-  CAST(old_balance_orig AS DOUBLE) AS old_orig,
-  CAST(new_balance_orig AS DOUBLE) AS new_orig,
-  coalesce(CAST(old_balance_dest AS DOUBLE), 0) AS old_dest,
-  coalesce(CAST(new_balance_dest AS DOUBLE), 0) AS new_dest,
-  CAST(old_balance_dest IS NULL OR new_balance_dest IS NULL AS DOUBLE) AS dest_missing,
-  CAST(old_balance_orig - amount - new_balance_orig AS DOUBLE) AS orig_error,
-  coalesce(CAST(old_balance_dest + amount - new_balance_dest AS DOUBLE), 0) AS dest_error,
-  CAST(amount > 0 AND old_balance_orig = amount AND new_balance_orig = 0 AS DOUBLE) AS emptied,
-  CAST(coalesce(startswith(name_dest, 'M'), false) AS DOUBLE) AS dest_is_merchant,
-  CAST(hour(datetime) AS DOUBLE) AS hour_of_day
-FROM __THIS__ WHERE {SCORABLE}
-"""
+    """Every row gets all features; a value that is missing, as in rows that can't be scored, counts as 0."""
+    types = {f"type_{t.lower()}": f"{standardize_type_sql('type')} = '{t}'" for t in KNOWN_TYPES}
+    features = types | {
+        "amount_d": "amount",
+        "log_amount": "ln(1 + greatest(CAST(amount AS DOUBLE), 0))",
+        "old_orig": "old_balance_orig",
+        "new_orig": "new_balance_orig",
+        "old_dest": "old_balance_dest",
+        "new_dest": "new_balance_dest",
+        "dest_missing": "old_balance_dest IS NULL OR new_balance_dest IS NULL",
+        "orig_error": "old_balance_orig - amount - new_balance_orig",
+        "dest_error": "old_balance_dest + amount - new_balance_dest",
+        "emptied": "amount > 0 AND old_balance_orig = amount AND new_balance_orig = 0",
+        "dest_is_merchant": "startswith(name_dest, 'M')",
+        "hour_of_day": "hour(datetime)",
+    }
+    columns = ", ".join(f"coalesce(CAST({value} AS DOUBLE), 0) AS {name}" for name, value in features.items())
+    return f"SELECT *, {columns} FROM __THIS__"
 
 
 def labelled(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -98,24 +97,19 @@ def fit_fraud_model(train: DataFrame, kind: str = "boosted_trees", seed: int = 1
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         _classifier(kind, seed),
     ]
-    return Pipeline(stages=stages).fit(_weighted(train))
+    return Pipeline(stages=stages).fit(_weighted(train).where(SCORABLE))
 
 
 def score(model: PipelineModel, rows: DataFrame, threshold: float = DECISION_THRESHOLD) -> DataFrame:
     """``rows`` with fraud_score (probability of fraud) and is_fraud_predicted.
 
-    Rows without the features the model needs keep NULL score and prediction;
-    the scored and unscorable parts are combined with a union, not a join.
+    Rows without the values the model needs keep NULL score and prediction.  All rows
+    pass through the model together, so that whatever made them is computed once.
     """
-    cols = rows.columns
-    scored = model.transform(rows).select(
-        *cols, vector_to_array("probability")[1].alias("fraud_score")
-    ).withColumn("is_fraud_predicted", F.col("fraud_score") >= F.lit(threshold))
-    unscorable = rows.where(f"NOT coalesce({SCORABLE}, false)").select(
-        *cols, F.lit(None).cast("double").alias("fraud_score"),
-        F.lit(None).cast("boolean").alias("is_fraud_predicted"),
+    fraud = F.when(F.expr(SCORABLE), vector_to_array("probability")[1])
+    return model.transform(rows).select(*rows.columns, fraud.alias("fraud_score")).withColumn(
+        "is_fraud_predicted", F.col("fraud_score") >= F.lit(threshold)
     )
-    return scored.unionByName(unscorable)
 
 
 @dataclass(frozen=True)
