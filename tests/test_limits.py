@@ -6,7 +6,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from txnlake.functions.parsing import is_account_code, step_to_datetime
+from txnlake.functions.parsing import is_account_code, parse_flag, parse_money, step_to_datetime
+from txnlake.operators.clean import step_to_timestamp
 from txnlake.operators.landing_audit import landing_file_summary
 from txnlake.operators.quality import quality_scorecard, row_rules
 from txnlake.schemas import LEDGER_COLUMNS
@@ -31,6 +32,19 @@ def test_steps_of_any_size(spark):
     assert times[0].lstrip("+").startswith("173") and times[0].endswith("00:00")
 
 
+def test_each_step_is_read_once(spark):
+    plan = step_to_timestamp(landed(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 2  # as it is, and without blanks
+
+
+def test_numbers_and_flags_in_odd_blanks(spark):
+    texts = ["1.5", " 1.5\u00a0", "1.5\n", "1.5\u2028", "1.5\x00", "1e1", "1.005", "\u0661", "", "99999999999999999", None]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_money("t").cast("string")).collect()
+    assert [r[0] for r in found] == ["1.50"] * 4 + [None, "10.00", "1.01", None, None, None, None]
+    flags = spark.createDataFrame([(t,) for t in ["0", " 0\n", "FALSE", "1", "\u00a0True", "2", "", None]], "t string")
+    assert [r[0] for r in flags.select(parse_flag("t")).collect()] == [False] * 3 + [True] * 2 + [None] * 3
+
+
 def test_reports_survive_extreme_steps(spark):
     rows = landed(spark)
     valid = {r[0]: r for r in quality_scorecard(rows).collect()}

@@ -15,10 +15,11 @@ from pyspark.sql import types as T
 
 from txnlake.functions.parsing import (
     ORIGIN,
+    hours_to_datetime,
     parse_flag,
     parse_money,
+    parse_whole,
     standardize_type,
-    step_to_datetime,
 )
 from txnlake.schemas import (
     FLAG_COLUMNS,
@@ -81,7 +82,9 @@ def step_to_timestamp(
     df: DataFrame, step: str = "step", out: str = "datetime", origin=ORIGIN
 ) -> DataFrame:
     """Replace the hour number ``step`` with the zone-free timestamp origin + step hours."""
-    return df.withColumn(out, step_to_datetime(step, origin)).drop(step)
+    # The hours are a column of their own, so that each text is read once.
+    hours = df.withColumn("__hours", parse_whole(step))
+    return hours.withColumn(out, hours_to_datetime(F.col("__hours"), origin)).drop(step, "__hours")
 
 
 def cast_ledger_types(df: DataFrame, step: str = "step", out: str = "datetime") -> DataFrame:
