@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.oracle import normalize
 from txnlake.jobs import landing, streams
 from txnlake.plans import incremental
-from txnlake.schemas import SILVER_COLUMNS
+from txnlake.schemas import LEDGER_COLUMNS, SILVER_COLUMNS
 from txnlake.session import new_run_dir, read_table, table_path
 from txnlake.sources.landing import read_landing_parquet
 from txnlake.streaming import flows
@@ -198,3 +198,33 @@ def test_first_load_without_complete_rows(spark, sf0001):
     incremental.initialize(spark, state, read_table(spark, sf0001, "txn_types"), read_table(spark, sf0001, "account_keys"))
     assert incremental.load_new_files(spark, broken, state) > 0
     assert incremental.loaded_fact(spark, state).count() == 0
+
+
+def test_a_run_keys_only_its_own_accounts(spark):
+    """Stored codes keep their smallest key, new ones get keys above all stored, and other accounts stay out."""
+    state = incremental.LoadState(new_run_dir(spark, "run-keys"))
+    accounts = spark.createDataFrame([("C1", 7), ("C1", 3), ("C2", 4), ("C9", 9), (None, 12)], "account_code string, account_id bigint")
+    types = spark.createDataFrame([(0, "DEBIT")], "type_id int, transaction_type string")
+    incremental.initialize(spark, state, types, accounts)
+    silver = spark.createDataFrame([("C1", "M5"), ("C2", "C1"), ("C4", "M5")], "name_orig string, name_dest string")
+    for _ in range(2):  # a retried run finds the keys that it gave before
+        keys = incremental._account_keys(spark, state, silver).collect()
+        assert sorted(map(tuple, keys)) == [("C1", 3), ("C2", 4), ("C4", 13), ("M5", 14)]
+
+
+def test_redelivered_rows_are_told_by_every_text(spark):
+    """Made-up rows that differ only in where a text ends, or in NULL against an empty text."""
+    def row(orig, dest_balance, new_balance, name):
+        return ("5", "DEBIT", "1.0", orig, "2", "1", "M1", dest_balance, new_balance, "0", "0", name)
+
+    first = [row("C1", "1", "23", "a"), row("C1", None, "", "a")]
+    later = [row("C1", "12", "3", "b"), row("C1", "", None, "b"), *[(*r[:-1], "b") for r in first]]
+    schema = ", ".join(f"{c} string" for c in LEDGER_COLUMNS) + ", source_file string"
+    landed = spark.createDataFrame(first + later, schema).withColumn(
+        "landed_at", F.when(F.col("source_file") == "a", F.lit("2025-01-02")).otherwise(F.lit("2025-01-09")).cast("timestamp"))
+    state = incremental.LoadState(new_run_dir(spark, "redelivered"))
+    incremental.initialize(spark, state, spark.createDataFrame([], "type_id int, transaction_type string"),
+                           spark.createDataFrame([], "account_code string, account_id bigint"))
+    for loaded, source in ((2, "a"), (4, "b")):
+        assert incremental.load_new_files(spark, landed.where(F.col("source_file") == source), state) == 1
+        assert incremental.loaded_fact(spark, state).count() == loaded

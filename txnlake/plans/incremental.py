@@ -4,9 +4,8 @@ State lives in one folder and survives restarts:
 
 * ``loaded_files`` — the files each completed run loaded (written last: a run
   counts as done only once its files are logged);
-* ``seen_rows`` — the ledger texts already loaded, one partition per run, used
-  to drop rows delivered again in a later file;
-* ``silver`` and ``transaction`` — one partition per run;
+* ``silver`` and ``transaction`` — one partition per run; each Silver row carries the
+  digest of its ledger texts, by which rows delivered again in a later file are dropped;
 * ``transaction_type`` and ``account`` — versioned dimensions; new type texts and
   account codes get ids above every stored id, stored ids never change.  A version of
   ``account`` holds only the codes that its run added.
@@ -25,10 +24,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txnlake.functions.parsing import parse_whole
+from txnlake.functions.parsing import step_to_datetime
 from txnlake.operators.clean import cast_ledger_types, drop_missing, fill_unknown, rename_to_snake_case
 from txnlake.operators.keys import dense_codes
-from txnlake.operators.star import lookup_accounts, lookup_type, max_key, new_account_keys, unique_account_keys
+from txnlake.operators.star import account_codes, lookup_accounts, lookup_type, max_key
 from txnlake.schemas import LEDGER_COLUMNS, REQUIRED_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA
 from txnlake.session import materialize
 from txnlake.sources.sinks import committed_versions, read_appended, read_current, write_version
@@ -54,6 +53,9 @@ def _with_run(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField("run", T.IntegerType())])
 
 
+_STORED_SILVER = _with_run(T.StructType([*SILVER_SCHEMA.fields, T.StructField("digest", T.BinaryType())]))
+
+
 @dataclass(frozen=True)
 class LoadState:
     root: str
@@ -85,40 +87,25 @@ def _write_run(df: DataFrame, path: str, run: int) -> None:
     )
 
 
-def _step_day() -> Column:
-    """Day number of a row's step (hours // 24); -1 for steps that are not whole numbers.
-
-    A row delivered again has the same step text, hence the same day.
-    """
-    return F.coalesce(F.floor(parse_whole("step") / F.lit(24)), F.lit(-1)).cast("bigint")
-
-
-def _seen_schema_read(spark: SparkSession, path: str) -> DataFrame:
-    schema = ", ".join(f"`{c}` string" for c in LEDGER_COLUMNS) + ", step_day bigint, run int"
-    return spark.read.schema(schema).parquet(path)
+def _digest() -> Column:
+    """128 bits of the SHA-256 of a row's ledger texts, each written with its length so that no two rows read alike."""
+    texts = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in LEDGER_COLUMNS]
+    return F.substring(F.unhex(F.sha2(F.concat(*texts), 256)), 1, 16)
 
 
-def _write_seen(df: DataFrame, path: str, run: int) -> None:
-    (
-        df.withColumn("step_day", _step_day()).withColumn("run", F.lit(run).cast("int"))
-        .hint("rebalance", "step_day")
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("step_day", "run").parquet(path)
-    )
-
+def _day(time: Column) -> Column:
+    """Day number of a row's time, -1 without one.  A row delivered again has the same step, hence the same day."""
+    return F.coalesce(F.unix_date(F.to_date(time)), F.lit(-1))
 
-def _seen_rows(spark: SparkSession, state: LoadState, run: int, steps: DataFrame) -> DataFrame | None:
-    """Rows loaded by earlier runs, restricted to the step days present in ``steps``.
 
-    ``steps`` only needs the step column, so finding the days reads one column.
-    """
-    path = state.path("seen_rows")
-    if not _exists(spark, path):
+def _seen_digests(spark: SparkSession, state: LoadState, run: int, rows: DataFrame) -> DataFrame | None:
+    """Digests of the rows that earlier runs loaded, of the days present in ``rows`` only."""
+    if not _exists(spark, state.path("silver")):
         return None
-    seen = _seen_schema_read(spark, path).where(F.col("run") < run)
-    # The days are stored first, so that Spark knows how few they are and skips other partitions.
-    days = materialize(steps.select(_step_day().alias("step_day")).distinct())
-    return seen.join(days, "step_day", "left_semi")
+    seen = spark.read.schema(_STORED_SILVER).parquet(state.path("silver")).where(F.col("run") < run)
+    # The days are stored first, so that Spark knows how few they are.
+    days = materialize(rows.select("step").distinct().select(_day(step_to_datetime("step")).alias("day")).distinct())
+    return seen.select("digest", _day(F.col("datetime")).alias("day")).join(days, "day", "left_semi").select("digest")
 
 
 def initialize(spark: SparkSession, state: LoadState, stored_types: DataFrame,
@@ -162,28 +149,20 @@ def load_new_files(spark: SparkSession, landing: DataFrame, state: LoadState,
         files.select("source_file"), "source_file", "left_semi"
     )
 
-    # Complete, distinct ledger texts that no earlier run loaded.  A row delivered
-    # again carries the same step, so only earlier rows of the same steps are read.
-    fresh = drop_missing(rows, REQUIRED_COLUMNS).select(*LEDGER_COLUMNS).distinct()
-    seen = _seen_rows(spark, state, run, rows.select("step"))
+    # Complete, distinct ledger texts that no earlier run loaded.  Rows are shuffled once, by
+    # their digest, which serves both the de-duplication and the comparison with earlier rows.
+    fresh = drop_missing(rows, REQUIRED_COLUMNS).select(*LEDGER_COLUMNS, _digest().alias("digest")) \
+        .repartition("digest").distinct()
+    seen = _seen_digests(spark, state, run, rows)
     if seen is not None:
-        cond = None
-        for c in LEDGER_COLUMNS:
-            eq = fresh[c].eqNullSafe(seen[c])
-            cond = eq if cond is None else cond & eq
-        fresh = fresh.join(seen.select(*LEDGER_COLUMNS), cond, "left_anti")
-    _write_seen(fresh, state.path("seen_rows"), run)
-    new_rows = _seen_schema_read(spark, state.path("seen_rows")).where(F.col("run") == run) \
-        .select(*LEDGER_COLUMNS)
-
-    silver = rename_to_snake_case(cast_ledger_types(fill_unknown(new_rows))).select(*SILVER_COLUMNS)
+        fresh = fresh.join(seen, "digest", "left_anti")
+    silver = rename_to_snake_case(cast_ledger_types(fill_unknown(fresh))).select(*SILVER_COLUMNS, "digest")
     _write_run(silver, state.path("silver"), run)
-    silver = spark.read.schema(_with_run(SILVER_SCHEMA)).parquet(state.path("silver")).where(F.col("run") == run).drop("run")
+    silver = spark.read.schema(_STORED_SILVER).parquet(state.path("silver")).where(F.col("run") == run).select(*SILVER_COLUMNS)
 
-    _extend_dimensions(spark, state, silver)
+    _extend_types(spark, state, silver)
     types = read_current(spark, state.path("transaction_type"))
-    accounts = unique_account_keys(read_appended(spark, state.path("account")))
-    keyed = lookup_accounts(lookup_type(silver, types, "inner"), accounts, "inner")
+    keyed = lookup_accounts(lookup_type(silver, types, "inner"), _account_keys(spark, state, silver), "inner")
     fact = keyed.select(F.col("type").alias("transaction_type"), *[c for c in FACT_COLUMNS if c != "transaction_type"])
     _write_run(fact, state.path("transaction"), run)
 
@@ -192,7 +171,7 @@ def load_new_files(spark: SparkSession, landing: DataFrame, state: LoadState,
     return n_files
 
 
-def _extend_dimensions(spark: SparkSession, state: LoadState, silver: DataFrame) -> None:
+def _extend_types(spark: SparkSession, state: LoadState, silver: DataFrame) -> None:
     types = read_current(spark, state.path("transaction_type"))
     top = types.agg(F.max("type_id")).first()[0]
     start = -1 if top is None else int(top)
@@ -204,10 +183,25 @@ def _extend_dimensions(spark: SparkSession, state: LoadState, silver: DataFrame)
         )
         write_version(types.unionByName(new_types), state.path("transaction_type"))
 
+
+def _account_keys(spark: SparkSession, state: LoadState, silver: DataFrame) -> DataFrame:
+    """One key for each code in ``silver``: the smallest stored one, or a new one, which is stored.
+
+    The stored accounts are shuffled once; all that follows handles the codes of this run only.
+    """
     accounts = read_appended(spark, state.path("account"))
-    new_accounts = new_account_keys(silver, accounts, max_key(accounts, "account_id"))
-    if not new_accounts.isEmpty():
-        write_version(new_accounts, state.path("account"))
+    codes = account_codes(silver).where(F.col("account_code").isNotNull()).distinct()
+    stored = accounts.groupBy("account_code").agg(F.min("account_id").alias("account_id"))
+    found = materialize(codes.join(stored, "account_code", "left"))
+    known, unknown = found.where(F.col("account_id").isNotNull()), found.where(F.col("account_id").isNull())
+    if unknown.isEmpty():
+        return known
+    first = max_key(accounts, "account_id") + 1
+    new = dense_codes(unknown, "account_code", "__rank", "bigint").select(
+        "account_code", (F.col("__rank") + F.lit(first)).alias("account_id")
+    )
+    write_version(new, state.path("account"))
+    return known.unionByName(new)
 
 
 def loaded_fact(spark: SparkSession, state: LoadState) -> DataFrame:
