@@ -7,6 +7,7 @@ import string
 import zlib
 from collections import Counter
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from txnlake.llm.quality import Calibration, score_quality, train_quality
 from txnlake.llm.texts import hash_part, hash_words, tokenizer_file
 from txnlake.llm.token_counts import ByteTokenizer, count_tokens
 from txnlake.llm.toxicity import ToxicityModel, segments, toxic_passages, train_toxicity
+from txnlake.session import shared_root
 
 #: Made-up texts with blanks, markers, special strings and letters that tokenizers treat specially.
 ODD = [
@@ -191,6 +193,24 @@ def test_language_model_equals_counting_everything(spark, monkeypatch, frequent)
     assert sum(rows[i].score for i in held) > sum(rows[i].base_score for i in held) * 1.05
 
 
+def test_language_model_writes_less_than_its_texts(spark, monkeypatch):
+    """Made-up texts in which almost every pair of words is new, in one group and in many."""
+    random = np.random.default_rng(3)
+    docs = docs_of(spark, [" ".join(f"w{x}" for x in random.integers(0, 5000, 1000)) for _ in range(100)])
+
+    def written():
+        return {p: p.stat().st_size for p in Path(shared_root(spark)).glob("llm-*/**/*.parquet") if p.is_file()}
+
+    found = []
+    for size in (lm.GROUP_BYTES, 20_000):
+        monkeypatch.setattr(lm, "GROUP_BYTES", size)
+        before = written()
+        found.append({r.id: (r.n_known, r.base_score, r.score) for r in score_texts(docs, F.col("doc_id") % 5 > 0).collect()})
+        new = sum(size for p, size in written().items() if p not in before)
+        assert 0 < new < docs.agg(F.sum(F.length("text"))).first()[0]
+    assert len(found[0]) == 100 and all(found[0][i] == pytest.approx(found[1][i]) for i in found[0])
+
+
 def test_language_model_takes_empty_tables_long_texts_and_repeated_rows(spark):
     assert score_texts(docs_of(spark, ["a"]).where("false"), F.lit(True)).count() == 0
     long = "the same few words again " * 200_000
