@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from txnlake.functions.parsing import is_account_code, parse_flag, parse_money, step_to_datetime
-from txnlake.operators.clean import step_to_timestamp
+from txnlake.operators.clean import step_to_timestamp, to_silver
 from txnlake.operators.landing_audit import landing_file_summary
 from txnlake.operators.quality import quality_scorecard, row_rules
+from txnlake.operators.star import account_dimension, transaction_fact, transaction_type_dimension
 from txnlake.schemas import LEDGER_COLUMNS
 from txnlake.sources.landing import read_csv_inferred, read_landing_csv, write_landing_csv
 from txnlake.streaming.messages import bad_json, with_fields
@@ -37,6 +38,13 @@ def test_each_step_is_read_once(spark):
     assert plan.count("RLIKE") == 2  # as it is, and without blanks
 
 
+def test_account_lookups_do_not_sort_the_ledger(spark):
+    silver = to_silver(landed(spark))
+    fact = transaction_fact(silver, transaction_type_dimension(silver), account_dimension(silver))
+    plan = fact._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("ShuffledHashJoin [name_") == 2
+
+
 def test_numbers_and_flags_in_odd_blanks(spark):
     texts = ["1.5", " 1.5\u00a0", "1.5\n", "1.5\u2028", "1.5\x00", "1e1", "1.005", "\u0661", "", "99999999999999999", None]
     found = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_money("t").cast("string")).collect()
